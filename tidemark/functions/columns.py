@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as Python's ``str.strip`` sees it: Unicode white space plus the
-# ASCII information separators U+001C..U+001F.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# ASCII information separators U+001C..U+001F (all lie below U+3001).
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # A finite plain decimal: optional sign, digits with an optional point, and an
 # optional exponent. Rejects nan, inf, hex floats, 1_000 and suffixes like 1d.
@@ -31,7 +30,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove Unicode white space (tabs included) at both ends."""
-    return F.regexp_replace(_c(col), _STRIP, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:
@@ -60,7 +59,7 @@ def lenient_date(col: Column | str) -> Column:
     head = F.substring(_c(col), 1, 10)
     return F.when(
         head.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-        F.try_to_date(head, F.lit("yyyy-M-d")),
+        F.try_to_date(head, "yyyy-M-d"),
     )
 
 
