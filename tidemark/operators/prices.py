@@ -179,7 +179,7 @@ def ticker_missing_fields(recs: DataFrame) -> DataFrame:
     """
     exploded = recs.select("ticker", F.posexplode("names").alias("_pos", "column_name"), "cells") \
         .where(F.col("column_name") != "")
-    cell = F.coalesce(F.element_at(F.col("cells"), (F.col("_pos") + 1).cast("int")), F.lit(""))
+    cell = F.coalesce(F.try_element_at(F.col("cells"), (F.col("_pos") + 1).cast("int")), F.lit(""))
     missing = exploded.where(_is_sentinel(cell))
     return missing.groupBy("ticker", "column_name").agg(F.count(F.lit(1)).alias("n"))
 

@@ -77,7 +77,7 @@ def attach_headers(parsed: DataFrame, heads: DataFrame) -> DataFrame:
 def named_cell(name: str) -> F.Column:
     """The cell under ``name`` in the governing header; "" past the row's end."""
     pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.coalesce(F.element_at(F.col("cells"), pos.cast("int")), F.lit("")))
+    return F.when(pos > 0, F.coalesce(F.try_element_at(F.col("cells"), pos.cast("int")), F.lit("")))
 
 
 def header_records(lines: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def three_row_records(lines: DataFrame) -> DataFrame:
     tickers = with_cells(lines.where(F.col("line_no") == 2), out="tk").select("file_name", "tk")
     meta = firsts.join(tickers, "file_name").select(
         "file_name", "fields",
-        F.element_at(F.filter(F.slice(F.col("tk"), 2, MAX_CELLS), lambda c: c != ""), 1).alias("ticker"))
+        F.try_element_at(F.filter(F.slice(F.col("tk"), 2, MAX_CELLS), lambda c: c != ""), F.lit(1)).alias("ticker"))
     n_files = meta.count()
     side = F.broadcast(meta) if n_files <= BROADCAST_HEADER_LIMIT else meta
     body = lines.where((F.col("line_no") > 3) & (strip_ws(F.col("line")) != ""))
@@ -116,7 +116,7 @@ def three_row_records(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> F.Column:
         pos = F.array_position(F.col("fields"), F.lit(name))
-        return F.when(pos > 1, F.coalesce(F.element_at(F.col("cells"), pos.cast("int")), F.lit("")))
+        return F.when(pos > 1, F.coalesce(F.try_element_at(F.col("cells"), pos.cast("int")), F.lit("")))
 
     return j.select(
         "file_name", "line_no",
