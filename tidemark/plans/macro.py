@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import macro as mc
 from tidemark.session import configure, new_output_dir
-from tidemark.sinks.files import read_csv, write_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, write_csv
 from tidemark.sources.tables import read_table
 
 RATES_ROOT = 22
@@ -48,7 +48,7 @@ def macro_export_job(spark: SparkSession, data_dir: str, root: int = RATES_ROOT)
     obs = rates_observations(spark, data_dir, root)
     out = new_output_dir(spark, "macro_export_job")
     keyed = mc.with_file_key(obs)
-    write_csv(keyed, f"{out}/by_series", ["file_key"])
+    write_csv(spread_by_partition(keyed, ["file_key"]), f"{out}/by_series", ["file_key"])
     back = read_csv(spark, f"{out}/by_series", schemas.T.StructType(OBS_SCHEMA.fields + [
         schemas.T.StructField("file_key", schemas.S)]))
     write_csv(back.select("series_id", "date", "value").coalesce(1), f"{out}/consolidated", sep="\t")
@@ -72,7 +72,7 @@ def keyed_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations written as one CSV set per file-safe series id, counted back."""
     obs = mc.with_file_key(observations(spark, data_dir))
     out = new_output_dir(spark, "keyed_csv_sink")
-    write_csv(obs, out, ["file_key"])
+    write_csv(spread_by_partition(obs, ["file_key"]), out, ["file_key"])
     schema = schemas.T.StructType(CONSOLIDATED_SCHEMA.fields + [schemas.T.StructField("file_key", schemas.S)])
     back = read_csv(spark, out, schema)
     return back.groupBy("file_key").agg(F.count(F.lit(1)).alias("n"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import markets as mk
 from tidemark.session import configure, new_output_dir
-from tidemark.sinks.files import read_csv, rebalance, write_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, write_csv
 from tidemark.sources.tables import read_table
 
 
@@ -69,7 +69,7 @@ def token_trades_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = labelled_token_trades(spark, data_dir)
     schema = export.schema
     out = new_output_dir(spark, "token_trades_export")
-    write_csv(rebalance(export, "label"), out, ["label"])
+    write_csv(spread_by_partition(export, ["label"]), out, ["label"])
     back = read_csv(spark, out, schema)
     return back.select(*[f.name for f in schema.fields])
 
@@ -78,7 +78,7 @@ def contract_trades_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = mk.contract_trades_export(_t(spark, data_dir, "contract_trades"), _t(spark, data_dir, "contract_markets"))
     schema = export.schema
     out = new_output_dir(spark, "contract_trades_export")
-    write_csv(rebalance(export, "ticker"), f"{out}/trades", ["ticker"])
+    write_csv(spread_by_partition(export, ["ticker"]), f"{out}/trades", ["ticker"])
     back = read_csv(spark, f"{out}/trades", schema)
     back.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("overwrite").json(
         f"{out}/audit")

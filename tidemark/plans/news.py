@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import news
 from tidemark.session import configure, exists, new_output_dir
-from tidemark.sinks.files import rebalance, write_csv, write_parquet
+from tidemark.sinks.files import spread_by_partition, write_csv, write_parquet
 from tidemark.sources.news import PAYLOAD_ORDER, bronze_from_pulls, parse_pulls, payload_articles
 from tidemark.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def write_silver(silver: DataFrame, path: str, replace_touched: bool = True) ->
     With ``replace_touched`` only the partitions present in ``silver`` are
     replaced (dynamic overwrite); otherwise rows are appended.
     """
-    out = rebalance(silver, "dt", "hour")
+    out = spread_by_partition(silver, ["dt", "hour"])
     if replace_touched and exists(silver.sparkSession, path):
         write_parquet(out, path, ["dt", "hour"], mode="overwrite", dynamic=True)
     elif replace_touched:
@@ -225,7 +225,7 @@ def run_news_ingest(spark: SparkSession, pulls: DataFrame, out_dir: str, minutes
     bronze = bronze_from_pulls(pulls)
     bronze_schema = bronze.schema
     bronze_path = f"{out_dir}/bronze"
-    write_parquet(rebalance(bronze, "run_id", "query_label"), bronze_path, ["run_id", "query_label"])
+    write_parquet(spread_by_partition(bronze, ["run_id", "query_label"]), bronze_path, ["run_id", "query_label"])
     bronze = spark.read.schema(bronze_schema).parquet(bronze_path)
     stages = {"bronze": "success"}
     has_rows = bool(bronze.limit(1).count())

@@ -8,6 +8,7 @@ survive a round trip; it is read back with ``multiLine``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_WRITE = {
@@ -69,6 +70,31 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
 
 
+# Rows per output file before a partition value is spread over more files.
+ROWS_PER_FILE = 1_000_000
+
+
+def spread_by_partition(df: DataFrame, cols: list[str], rows_per_file: int = ROWS_PER_FILE,
+                        num_partitions: int | None = None) -> DataFrame:
+    """Lay out rows for a write partitioned by ``cols``.
+
+    Each partition value goes to one task (one file) unless it holds more
+    than ``rows_per_file`` rows; such hot values are salted over
+    ``ceil(rows / rows_per_file)`` tasks, so no task writes a third of the
+    data. The per-value counts are one row per output folder, broadcast
+    after a size check.
+    """
+    from tidemark.operators.joins import broadcast_if_small
+
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *cols, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("long").alias("_files"))
+    j = df.join(broadcast_if_small(sizes), cols, "left")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(F.col("_files"), F.lit(1)))
+    return j.withColumn("_salt", salt).repartition(n, *cols, "_salt").drop("_files", "_salt").select(*df.columns)
+
+
 def schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
     by_name = {f.name: f for f in df.schema.fields}
     return T.StructType([by_name[c] for c in columns])
