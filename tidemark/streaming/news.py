@@ -9,6 +9,8 @@ replayed batch adds nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +46,17 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, order: list[str],
-                        silver_schema) -> DataFrame:
+                        silver_schema) -> list[str]:
     """Merge one batch of bronze rows into silver under ``out_dir``.
 
     The batch's first copy per id (by ``order``) is kept when the id is in
     neither silver nor the decided-ids table; rows without time are only
     recorded as decided, which keeps a bad first copy from being replaced
-    by a later one. Returns the silver rows appended.
+    by a later one. Returns the days (``dt``) that received rows.
+
+    The batch's new rows are staged to the output folder before silver is
+    touched, so nothing downstream recomputes them against the updated
+    silver.
     """
     silver_path, seen_path = f"{out_dir}/silver", f"{out_dir}/decided_ids"
     firsts = news.dedup_first(bronze, order)
@@ -61,16 +67,17 @@ def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, or
             known = t.select("article_id") if known is None else known.unionByName(t.select("article_id"))
     if known is not None:
         firsts = firsts.join(known.distinct(), "article_id", "left_anti")
-    firsts = firsts.cache()
-    fresh = news.clean_articles(firsts, order).withColumn("ingest_seq", F.col("ingest_seq")
-                                                          if "ingest_seq" in firsts.columns
-                                                          else F.lit(None).cast("long"))
-    fresh = fresh.select(*[f.name for f in silver_schema.fields]).cache()
-    if fresh.limit(1).count():
+    stage = f"{out_dir}/_staging/{uuid.uuid4().hex}"
+    firsts.write.parquet(f"{stage}/firsts")
+    firsts = spark.read.schema(firsts.schema).parquet(f"{stage}/firsts")
+    seq = F.col("ingest_seq") if "ingest_seq" in firsts.columns else F.lit(None).cast("long")
+    fresh = news.clean_articles(firsts, order).withColumn("ingest_seq", seq)
+    fresh = fresh.select(*[f.name for f in silver_schema.fields])
+    days = sorted(r["dt"] for r in fresh.select("dt").distinct().collect())
+    if days:
         write_parquet(spread_by_partition(fresh, ["dt", "hour"]), silver_path, ["dt", "hour"], mode="append")
     firsts.select("article_id").write.mode("append").parquet(seen_path)
-    firsts.unpersist()
-    return fresh
+    return days
 
 
 def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 1,
@@ -189,9 +196,7 @@ def run_gold_refresh(spark: SparkSession, landing: str, out_dir: str, files_per_
 
     def batch(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        fresh = append_new_articles(s, df, out_dir, ["ingest_seq"], SILVER_SCHEMA)
-        days = [r["dt"] for r in fresh.select("dt").distinct().collect()]
-        fresh.unpersist()
+        days = append_new_articles(s, df, out_dir, ["ingest_seq"], SILVER_SCHEMA)
         if days:
             refresh_buckets(s, out_dir, days)
             rebuild_gold(s, out_dir)
