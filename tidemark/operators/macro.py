@@ -66,7 +66,7 @@ def in_date_range(obs: DataFrame, start=None, end=None) -> DataFrame:
 
 def latest_vintage(obs: DataFrame) -> DataFrame:
     """One row per (series_id, date): the latest ``realtime_start``."""
-    return first_per_key(obs, ["series_id", "date"], [F.desc("realtime_start"), F.asc("value")])
+    return first_per_key(obs, ["series_id", "date"], [F.desc("realtime_start"), F.asc_nulls_last("value")])
 
 
 def series_observations(obs: DataFrame, series_ids: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import macro as mc
+from tidemark.operators.dedup import first_per_key
 from tidemark.session import configure, new_output_dir
 from tidemark.sinks.files import read_csv, spread_by_partition, write_csv
 from tidemark.sources.tables import read_table
@@ -20,7 +21,12 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """One row per (series_id, date, realtime_start), optionally date-bounded.
+
+    Conflicting rows under one key keep the smaller value (NULL last).
+    """
     obs = mc.typed_observations(_t(spark, data_dir, "macro_observations"))
+    obs = first_per_key(obs, ["series_id", "date", "realtime_start"], [F.asc_nulls_last("value")])
     return mc.in_date_range(obs, start, end).select("series_id", "date", "value", "realtime_start")
 
 
