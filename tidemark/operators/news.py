@@ -79,65 +79,86 @@ def with_bucket(silver: DataFrame, minutes: int = 15, ts_col: str = "ts_utc") ->
     return silver.withColumn("bucket", bucket_floor(F.col(ts_col), minutes))
 
 
-def window_features(silver: DataFrame, minutes: int = 15) -> DataFrame:
-    """Per non-empty bucket: volume, distinct sources, English share, tone stats.
-
-    Distinct domain and country counts come from the per-value counts of
-    :func:`source_counts`, which avoids the row expansion of two
-    ``countDistinct`` aggregates over the raw rows.
+def bucket_facts(silver: DataFrame, minutes: int = 15, order: list[str] | None = None) -> DataFrame:
+    """Partial aggregates per (bucket, kind, value) from one pass over silver.
+
+    Every article contributes four facts: its tone and language to the
+    bucket totals (kind ``all``), its domain, its country and its topic
+    label. One aggregation over the exploded facts, combined map-side,
+    yields the bucket statistics, the per-value counts behind distinct
+    counts and top lists, and each label's first position; silver is read
+    and deduplicated only once however many features are derived.
     """
+    order = order or ["ingest_seq"]
     b = with_bucket(silver, minutes)
-    main = b.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("article_count"),
-        F.count_if(F.col("language") == "english").alias("english_count"),
+    key = F.struct((-F.unix_micros("ts_utc")).alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    null_key = F.lit(None).cast(b.select(key.alias("k")).schema["k"].dataType)
+    null_d, null_b = F.lit(None).cast("double"), F.lit(None).cast("boolean")
+
+    def fact(kind: str, value, tone, english, first):
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), tone.alias("tone"),
+                        english.alias("english"), first.alias("first"))
+
+    facts = b.select("bucket", F.explode(F.array(
+        fact("all", F.lit(None), F.col("tone"), F.col("language") == "english", null_key),
+        fact("domain", F.col("domain"), null_d, null_b, null_key),
+        fact("country", F.col("sourcecountry"), null_d, null_b, null_key),
+        fact("label", F.col("query_label"), null_d, null_b, key),
+    )).alias("f")).select("bucket", "f.*")
+    return facts.groupBy("bucket", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("english")).alias("english_count"),
         F.avg("tone").alias("avg_tone"),
         F.stddev_samp("tone").alias("tone_std"),
         F.min("tone").alias("tone_min"),
         F.max("tone").alias("tone_max"),
-    ).withColumn("english_ratio", F.col("english_count") / F.col("article_count"))
-    src = _source_summary(b, top_k=5)
-    out = main.join(src, "bucket")
-    return out.select(
-        "bucket", "article_count", "unique_domains", "unique_countries", "english_count",
-        "english_ratio", "avg_tone", "tone_std", "tone_min", "tone_max", "top_domains", "top_countries",
+        F.min("first").alias("first"),
     )
 
 
-def source_counts(bucketed: DataFrame) -> DataFrame:
-    """Rows per (bucket, field, value) for field ``domain`` and ``country``."""
-    stacked = bucketed.select(
-        "bucket",
-        F.explode(F.array(
-            F.struct(F.lit("domain").alias("field"), F.col("domain").alias("value")),
-            F.struct(F.lit("country").alias("field"), F.col("sourcecountry").alias("value")),
-        )).alias("s"),
-    ).select("bucket", "s.field", "s.value")
-    return stacked.groupBy("bucket", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+def _ranked_list(kind: str, top_k: int) -> F.Column:
+    picked = F.collect_list(F.when((F.col("kind") == kind) & (F.col("_rk") <= top_k), F.struct("_rk", "value")))
+    return F.array_join(F.transform(F.array_sort(picked), lambda x: x["value"]), ",")
 
 
-def _top_list(field: str, top_k: int) -> F.Column:
-    picked = F.collect_list(
-        F.when((F.col("field") == field) & (F.col("_rk") <= top_k), F.struct("_rk", "value"))
+def bucket_summary(silver: DataFrame, minutes: int = 15, order: list[str] | None = None,
+                   top_k: int = 5) -> DataFrame:
+    """One row per non-empty bucket with every gold feature but the shock."""
+    facts = bucket_facts(silver, minutes, order)
+    w = Window.partitionBy("bucket", "kind").orderBy(F.desc("n"), F.asc("value"))
+    ranked = facts.withColumn("_rk", F.when(F.col("kind").isin("domain", "country"), F.row_number().over(w)))
+    is_all = F.col("kind") == "all"
+    labels = F.collect_list(F.when(F.col("kind") == "label", F.struct(F.col("first"), F.col("value"))))
+    out = ranked.groupBy("bucket").agg(
+        F.max(F.when(is_all, F.col("n"))).alias("article_count"),
+        F.count_if(F.col("kind") == "domain").alias("unique_domains"),
+        F.count_if(F.col("kind") == "country").alias("unique_countries"),
+        F.max(F.when(is_all, F.col("english_count"))).alias("english_count"),
+        F.max(F.when(is_all, F.col("avg_tone"))).alias("avg_tone"),
+        F.max(F.when(is_all, F.col("tone_std"))).alias("tone_std"),
+        F.max(F.when(is_all, F.col("tone_min"))).alias("tone_min"),
+        F.max(F.when(is_all, F.col("tone_max"))).alias("tone_max"),
+        _ranked_list("domain", top_k).alias("top_domains"),
+        _ranked_list("country", top_k).alias("top_countries"),
+        F.array_join(F.transform(F.array_sort(labels), lambda x: x["value"]), ",").alias("query_labels"),
     )
-    return F.array_join(F.transform(F.array_sort(picked), lambda x: x["value"]), ",")
+    return out.withColumn("english_ratio", F.col("english_count") / F.col("article_count"))
 
 
-def _source_summary(bucketed: DataFrame, top_k: int = 5) -> DataFrame:
-    counts = source_counts(bucketed)
-    w = Window.partitionBy("bucket", "field").orderBy(F.desc("n"), F.asc("value"))
-    ranked = counts.withColumn("_rk", F.row_number().over(w))
-    return ranked.groupBy("bucket").agg(
-        F.count_if(F.col("field") == "domain").alias("unique_domains"),
-        F.count_if(F.col("field") == "country").alias("unique_countries"),
-        _top_list("domain", top_k).alias("top_domains"),
-        _top_list("country", top_k).alias("top_countries"),
-    )
+FEATURE_COLUMNS = [
+    "bucket", "article_count", "unique_domains", "unique_countries", "english_count", "english_ratio",
+    "avg_tone", "tone_std", "tone_min", "tone_max",
+]
+
+
+def window_features(silver: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per non-empty bucket: volume, distinct sources, English share, tone stats."""
+    return bucket_summary(silver, minutes).select(*FEATURE_COLUMNS)
 
 
 def window_top_sources(silver: DataFrame, minutes: int = 15, top_k: int = 5) -> DataFrame:
     """Up to ``top_k`` most frequent domains and countries per bucket."""
-    s = _source_summary(with_bucket(silver, minutes), top_k)
-    return s.select("bucket", "top_domains", "top_countries")
+    return bucket_summary(silver, minutes, top_k=top_k).select("bucket", "top_domains", "top_countries")
 
 
 def window_topic_labels(silver: DataFrame, minutes: int = 15, order: list[str] | None = None) -> DataFrame:
@@ -147,16 +168,7 @@ def window_topic_labels(silver: DataFrame, minutes: int = 15, order: list[str] |
     position is a partial aggregate per (bucket, label), so no bucket's rows
     are ever gathered in one place; a bucket holds at most one entry per topic.
     """
-    order = order or ["ingest_seq"]
-    b = with_bucket(silver, minutes)
-    key = F.struct((-F.unix_micros("ts_utc")).alias("t"), *[F.col(c) for c in order])
-    firsts = b.groupBy("bucket", "query_label").agg(F.min(key).alias("_first"))
-    return firsts.groupBy("bucket").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_first", "query_label"))), lambda x: x["query_label"]),
-            ",",
-        ).alias("query_labels")
-    )
+    return bucket_summary(silver, minutes, order).select("bucket", "query_labels")
 
 
 def add_news_shock(buckets: DataFrame, ts_col: str = "bucket", count_col: str = "article_count") -> DataFrame:
@@ -212,10 +224,7 @@ def add_tone_momentum(buckets: DataFrame, lookbacks=DEFAULT_LOOKBACKS, ts_col: s
 
 def gold_features(silver: DataFrame, minutes: int = 15, order: list[str] | None = None) -> DataFrame:
     """The gold feature series: one row per non-empty bucket, 17 columns."""
-    feats = window_features(silver, minutes)
-    labels = window_topic_labels(silver, minutes, order)
-    g = feats.join(labels, "bucket")
-    g = add_news_shock(g)
+    g = add_news_shock(bucket_summary(silver, minutes, order))
     g = g.withColumnRenamed("bucket", "ts").withColumns({
         "ts_utc": F.col("ts"), "dt": ymd("ts"), "hour": two_digit_hour("ts"),
     })

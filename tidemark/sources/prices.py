@@ -87,7 +87,9 @@ def header_records(lines: DataFrame) -> DataFrame:
     callers that classify records or inspect raw cells.
     """
     parsed = parse_lines(lines)
-    joined = attach_headers(parsed, header_ranges(parsed))
+    # Only lines that could start with a 'date' cell are parsed for headers.
+    maybe = lines.where(F.col("line").rlike(r'^[\s"]*[Dd][Aa][Tt][Ee]'))
+    joined = attach_headers(parsed, header_ranges(parse_lines(maybe)))
     return joined.select("file_name", "line_no", "names", "cells", *[named_cell(c).alias(c) for c in RECORD_FIELDS])
 
 

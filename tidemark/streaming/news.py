@@ -167,8 +167,7 @@ def refresh_buckets(spark: SparkSession, out_dir: str, days: list[str], minutes:
     from tidemark.plans.news import SILVER_SCHEMA
 
     silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver").where(F.col("dt").isin(days))
-    feats = news.window_features(silver, minutes).join(news.window_topic_labels(silver, minutes), "bucket")
-    feats = feats.withColumn("dt", ymd("bucket"))
+    feats = news.bucket_summary(silver, minutes).withColumn("dt", ymd("bucket"))
     write_parquet(feats, f"{out_dir}/buckets", ["dt"], mode="overwrite", dynamic=True)
 
 
