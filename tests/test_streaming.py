@@ -58,7 +58,7 @@ def test_window_stream_matches_batch_on_closed_windows(spark):
     sn.run_window_stream(spark, d, out, pattern="news_pulls.parquet")
     got = spark.read.schema(sn.WINDOW_SCHEMA).parquet(f"{out}/windows")
     arts = sn.stream_articles(read_table(spark, d, "news_pulls")).dropDuplicates(["article_id"])
-    feats = news.window_features(arts.withColumn("ts_utc", F.col("ts_utc")))
+    feats = news.window_features(arts.withColumns({"query_label": F.lit(""), "ingest_seq": F.lit(0)}))
     last = arts.agg(F.max("ts_utc")).first()[0]
     want = feats.where(F.col("bucket") + F.expr("INTERVAL 15 MINUTES") <= F.lit(last) - F.expr("INTERVAL 1 HOUR"))
     want = want.select(F.col("bucket").alias("window_start"), "article_count", "unique_domains", "english_count")
