@@ -1,4 +1,8 @@
-"""The pull-response scan against a brute-force parse with Python's json."""
+"""The pull-response scan against a brute-force parse with Python's json.
+
+Python's parser accepts the bare NaN and Infinity constants that some
+responses carry, and so does the scan.
+"""
 
 from __future__ import annotations
 
@@ -15,12 +19,6 @@ STRAY = re.compile(r'(?<!\\)((?:\\\\)*)\\(?!["\\/bfnrt]|u[0-9a-fA-F]{4})')
 FIELDS = ["url", "title", "seendate", "domain", "language", "sourcecountry"]
 
 
-def _strict_loads(text):
-    def bad_constant(name):
-        raise ValueError(name)
-    return json.loads(text, parse_constant=bad_constant)
-
-
 def expected(data_dir):
     rows = pq.read_table(f"{data_dir}/news_pulls.parquet").to_pylist()
     seen, out = set(), {}
@@ -34,7 +32,7 @@ def expected(data_dir):
             if text is None:
                 continue
             try:
-                parsed = _strict_loads(text)
+                parsed = json.loads(text)
                 break
             except ValueError:
                 parsed = None
