@@ -65,34 +65,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def rebalance(df: DataFrame, *cols: str) -> DataFrame:
-    """Ask AQE to even out write partitions by ``cols``, splitting hot keys."""
-    return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
-
-
-# Rows per output file before a partition value is spread over more files.
-ROWS_PER_FILE = 1_000_000
-
-
-def spread_by_partition(df: DataFrame, cols: list[str], rows_per_file: int = ROWS_PER_FILE,
-                        num_partitions: int | None = None) -> DataFrame:
+def spread_by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
     """Lay out rows for a write partitioned by ``cols``.
 
-    Each partition value goes to one task (one file) unless it holds more
-    than ``rows_per_file`` rows; such hot values are salted over
-    ``ceil(rows / rows_per_file)`` tasks, so no task writes a third of the
-    data. The per-value counts are one row per output folder, broadcast
-    after a size check.
+    Rows are hash-distributed by ``cols`` through a rebalance, which AQE
+    re-plans from the shuffle's measured sizes: a partition value holding far
+    more than the advisory partition size (one source with a third of the
+    rows) is split over several tasks and files, and many small values are
+    packed into one task. This needs no extra pass over the data to measure
+    the values first.
     """
-    from tidemark.operators.joins import broadcast_if_small
-
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).select(
-        *cols, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("long").alias("_files"))
-    j = df.join(broadcast_if_small(sizes), cols, "left")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.coalesce(F.col("_files"), F.lit(1)))
-    return j.withColumn("_salt", salt).repartition(n, *cols, "_salt").drop("_files", "_salt").select(*df.columns)
+    return df.hint("rebalance", *cols)
 
 
 def schema_of(df: DataFrame, columns: list[str]) -> T.StructType:

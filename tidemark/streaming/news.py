@@ -46,7 +46,7 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, order: list[str],
-                        silver_schema) -> list[str]:
+                        silver_schema, partition_by: tuple[str, ...] = ("dt", "hour")) -> list[str]:
     """Merge one batch of bronze rows into silver under ``out_dir``.
 
     The batch's first copy per id (by ``order``) is kept when the id is in
@@ -56,7 +56,7 @@ def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, or
 
     The batch's new rows are staged to the output folder before silver is
     touched, so nothing downstream recomputes them against the updated
-    silver.
+    silver. Silver is appended to folders by ``partition_by``.
     """
     silver_path, seen_path = f"{out_dir}/silver", f"{out_dir}/decided_ids"
     firsts = news.dedup_first(bronze, order)
@@ -75,7 +75,8 @@ def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, or
     fresh = fresh.select(*[f.name for f in silver_schema.fields])
     days = sorted(r["dt"] for r in fresh.select("dt").distinct().collect())
     if days:
-        write_parquet(spread_by_partition(fresh, ["dt", "hour"]), silver_path, ["dt", "hour"], mode="append")
+        cols = list(partition_by)
+        write_parquet(spread_by_partition(fresh, cols), silver_path, cols, mode="append")
     firsts.select("article_id").write.mode("append").parquet(seen_path)
     return days
 
@@ -168,7 +169,7 @@ def refresh_buckets(spark: SparkSession, out_dir: str, days: list[str], minutes:
 
     silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver").where(F.col("dt").isin(days))
     feats = news.bucket_summary(silver, minutes).withColumn("dt", ymd("bucket"))
-    write_parquet(feats, f"{out_dir}/buckets", ["dt"], mode="overwrite", dynamic=True)
+    write_parquet(spread_by_partition(feats, ["dt"]), f"{out_dir}/buckets", ["dt"], mode="overwrite", dynamic=True)
 
 
 def rebuild_gold(spark: SparkSession, out_dir: str) -> None:
@@ -195,7 +196,8 @@ def run_gold_refresh(spark: SparkSession, landing: str, out_dir: str, files_per_
 
     def batch(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
-        days = append_new_articles(s, df, out_dir, ["ingest_seq"], SILVER_SCHEMA)
+        # The refresh re-reads whole touched days, so its silver is kept by day.
+        days = append_new_articles(s, df, out_dir, ["ingest_seq"], SILVER_SCHEMA, partition_by=("dt",))
         if days:
             refresh_buckets(s, out_dir, days)
             rebuild_gold(s, out_dir)
