@@ -144,22 +144,48 @@ def topic_daily_pivot(arts: DataFrame) -> DataFrame:
 def topic_correlation(arts: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered topic pair's daily count series.
 
-    NULL when either series is constant (no division error under ANSI);
-    no rows with fewer than two topics.
+    One pass over the date x topic grid sums the counts and the products of
+    each unordered pair; the correlation follows from those sums as
+    (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)). Counts are
+    integers, so every sum and the numerator are exact (decimal) and only
+    the final division rounds. NULL when either series is constant; no rows
+    with fewer than two topics.
     """
     topics = topic_labels(arts)
     spark = arts.sparkSession
     if len(topics) < 2:
         return spark.createDataFrame([], "topic_a string, topic_b string, corr double")
     wide = topic_daily_wide(arts, topics)
-    q = {t: F.col(f"`{t}`").cast("double") for t in topics}
-    aggs = []
-    for a in topics:
-        for b in topics:
-            r = F.try_divide(F.covar_samp(q[a], q[b]), F.stddev_samp(q[a]) * F.stddev_samp(q[b]))
-            aggs.append(F.struct(F.lit(a).alias("topic_a"), F.lit(b).alias("topic_b"), r.alias("corr")))
-    one = wide.agg(F.array(*aggs).alias("m"))
-    return one.select(F.explode("m").alias("p")).select("p.topic_a", "p.topic_b", "p.corr")
+    x = {t: F.col(f"`{t}`").cast("long") for t in topics}
+    idx = {t: i for i, t in enumerate(topics)}
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x[t]).alias(f"s{idx[t]}") for t in topics]
+    aggs += [F.sum(x[a] * x[b]).alias(f"p{idx[a]}_{idx[b]}")
+             for a in topics for b in topics if idx[a] <= idx[b]]
+    sums = wide.agg(*aggs)
+
+    # The one-row sums become long rows (s<t> -> [t], p<a>_<b> -> [a, b]),
+    # so the final arithmetic is a few small expressions over topics^2 rows.
+    dec = "decimal(38,0)"
+    long = sums.unpivot(["n"], [c for c in sums.columns if c != "n"], "name", "v").select(
+        F.col("n").cast(dec).alias("n"), F.split(F.substring("name", 2, 64), "_").alias("k"),
+        F.col("v").cast(dec).alias("v"))
+    totals = long.where(F.size("k") == 1).select(F.col("k")[0].cast("int").alias("t"), F.col("v").alias("s"))
+    prods = long.where(F.size("k") == 2).select(
+        "n", F.col("k")[0].cast("int").alias("a"), F.col("k")[1].cast("int").alias("b"), F.col("v").alias("p"))
+    spread = prods.where(F.col("a") == F.col("b")).join(totals, F.col("a") == F.col("t")).select(
+        "t", "s", (F.col("n") * F.col("p") - F.col("s") * F.col("s")).alias("var"))
+    ordered = prods.unionByName(prods.where(F.col("a") != F.col("b")).select(
+        "n", F.col("b").alias("a"), F.col("a").alias("b"), "p"))
+    names = spark.createDataFrame(list(enumerate(topics)), "t int, topic string")
+    side = {k: spread.join(names, "t").select(F.col("t").alias(k), F.col("topic").alias(f"topic_{k}"),
+                                              F.col("s").alias(f"s_{k}"), F.col("var").alias(f"var_{k}"))
+            for k in ("a", "b")}
+    j = ordered.join(side["a"], "a").join(side["b"], "b")
+    num = F.col("n") * F.col("p") - F.col("s_a") * F.col("s_b")
+    corr = F.when((F.col("var_a") > 0) & (F.col("var_b") > 0), num.cast("double")
+                  / (F.sqrt(F.col("var_a").cast("double")) * F.sqrt(F.col("var_b").cast("double"))))
+    return j.select("topic_a", "topic_b", corr.alias("corr"))
 
 
 def hourly_counts(arts: DataFrame, window_hours: int = 1) -> DataFrame:
