@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,34 +11,39 @@ from tidemark.functions import file_safe_key, finite_number
 from tidemark.operators.dedup import first_per_key
 from tidemark.session import shared_dir
 
+
 def reachable_categories(categories: DataFrame, root: int = 22, max_levels: int = 10_000) -> DataFrame:
     """Categories reachable from ``root`` by parent-to-child edges, with depth.
 
     A breadth-first walk: each level joins the frontier to the edges and
     keeps only categories not seen before (``left_anti``), so every category
     counts once and cycles end. ``depth`` is the fewest edges from the root.
-    Each level is checkpointed to the shared folder: without the cut, every
-    level's plan would nest all earlier ones.
+    Each level is checkpointed to the shared folder, and the set seen so far
+    is the flat union of those levels: without the cut, every level's plan
+    would nest all earlier ones.
     """
     spark = categories.sparkSession
     shared_dir(spark)
     edges = categories.select(F.col("parent_id").alias("parent"), F.col("category_id").alias("child")) \
         .where(F.col("parent").isNotNull()).distinct().cache()
-    seen = spark.createDataFrame([(int(root), 0)], "category_id bigint, depth bigint")
-    frontier = seen
+    frontier = spark.createDataFrame([(int(root), 0)], "category_id bigint, depth bigint")
+    levels = [frontier]
     level = 0
     while level < max_levels:
         level += 1
+        # Everything found so far is a flat union of checkpointed levels.
+        seen = reduce(DataFrame.unionByName, levels).select("category_id")
         step = (frontier.join(edges, frontier["category_id"] == edges["parent"])
                 .select(F.col("child").alias("category_id")).distinct()
-                .join(seen.select("category_id"), "category_id", "left_anti")
+                .join(seen, "category_id", "left_anti")
                 .withColumn("depth", F.lit(level).cast("long")))
         step = step.checkpoint()
-        if not step.limit(1).count():
+        if step.isEmpty():
             break
-        seen = seen.unionByName(step).checkpoint()
+        levels.append(step)
         frontier = step
-    return seen
+    edges.unpersist()
+    return reduce(DataFrame.unionByName, levels)
 
 
 def category_series(categories: DataFrame, series: DataFrame, root: int = 22) -> DataFrame:
