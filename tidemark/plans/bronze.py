@@ -73,14 +73,23 @@ COMPACT_COLUMNS = ["article_id", "query_label", "url", "title", "seendate", "dom
                    "tone", "run_id", "ingest_seq"]
 
 
+def write_bronze_sets(bronze: DataFrame, out_dir: str) -> None:
+    """Daily sets under ``daily/day=*`` and one combined set under ``combined/``.
+
+    The combined set holds the first landed row per article id across all
+    days, written newest seendate first.
+    """
+    daily = daily_sets(bronze)
+    write_csv(spread_by_partition(daily, ["day"]), f"{out_dir}/daily", ["day"])
+    combined = news.dedup_first(bronze).orderBy(F.desc("seendate"), F.asc("ingest_seq"))
+    write_csv(combined, f"{out_dir}/combined")
+
+
 def news_bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sets, then one combined set deduplicated across days, newest first."""
     bronze = _articles(spark, data_dir)
     out = new_output_dir(spark, "news_bronze_compact")
-    daily = daily_sets(bronze)
-    write_csv(spread_by_partition(daily, ["day"]), f"{out}/daily", ["day"])
-    combined = news.dedup_first(bronze).orderBy(F.desc("seendate"), F.asc("ingest_seq"))
-    write_csv(combined, f"{out}/combined")
+    write_bronze_sets(bronze, out)
     return read_csv(spark, f"{out}/combined", schemas.NEWS_ARTICLES).select(*COMPACT_COLUMNS)
 
 

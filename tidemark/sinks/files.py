@@ -23,8 +23,13 @@ CSV_WRITE = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On read, an unquoted empty field is NULL and a quoted one ("") the empty
+# string. The null marker must differ from "" for the two to stay apart: a
+# field equal to the marker is NULL, and "" is then left as text.
 CSV_READ = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
