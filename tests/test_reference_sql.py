@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_frame
 from conftest import data_root, sf_dir
-from tidemark.plans import analysis, news, reference_sql
+from tidemark.plans import analysis, markets, news, reference_sql
 
 CASES = [
     (news.news_clean, "news_clean"),
@@ -31,6 +31,11 @@ CASES = [
     (analysis.capped_per_key, "capped_per_key"),
     (analysis.ingest_audit, "ingest_audit"),
     (analysis.layer_audit, "layer_audit"),
+    (markets.token_book_top, "token_book_top"),
+    (markets.contract_orderbook_top, "contract_orderbook_top"),
+    (markets.token_price_history, "token_price_history"),
+    (markets.yes_token_filter, "yes_token_filter"),
+    (markets.market_label_join, "market_label_join"),
 ]
 
 
