@@ -71,6 +71,8 @@ def assert_same(spark_df, ref: pd.DataFrame, columns: list[str] | None = None, t
     for ra, rb in zip(a, b):
         for c, x, y in zip(columns, ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(y)), f"{c}: {x} != {y} in {ra} vs {rb}"
+                # Values are rounded to 6 places, so two values a hair apart
+                # can land one rounding step (1e-6 plus float noise) apart.
+                assert abs(x - y) <= tol * max(1.0, abs(y)) + 1e-9, f"{c}: {x} != {y} in {ra} vs {rb}"
             else:
                 assert x == y, f"{c}: {x!r} != {y!r} in {ra} vs {rb}"

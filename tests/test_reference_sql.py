@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_frame
 from conftest import data_root, sf_dir
-from tidemark.plans import analysis, markets, news, reference_sql
+from tidemark.plans import analysis, macro, markets, news, reference_sql
 
 CASES = [
     (news.news_clean, "news_clean"),
@@ -36,6 +36,16 @@ CASES = [
     (markets.token_price_history, "token_price_history"),
     (markets.yes_token_filter, "yes_token_filter"),
     (markets.market_label_join, "market_label_join"),
+    (macro.macro_observations_scan, "macro_observations_scan"),
+    (macro.category_series_closure, "category_series_closure"),
+    (news.news_dedup_first, "news_dedup_first"),
+]
+
+COMPOSED = [
+    (news.news_shock, news.NEWS_SHOCK_SQL),
+    (news.volume_momentum, news.VOLUME_MOMENTUM_SQL),
+    (news.tone_momentum, news.TONE_MOMENTUM_SQL),
+    (news.features_time_range, news.FEATURES_TIME_RANGE_SQL),
 ]
 
 
@@ -52,3 +62,9 @@ def _dirs():
 def test_matches_reference(spark, fn, name, data_dir):
     ref = duckdb_frame(reference_sql(name), data_dir)
     assert_same(fn(spark, data_dir), ref)
+
+
+@pytest.mark.parametrize("data_dir", _dirs(), ids=lambda d: os.path.basename(d))
+@pytest.mark.parametrize("fn,sql", COMPOSED, ids=[f.__name__ for f, _ in COMPOSED])
+def test_bucket_series_match_reference(spark, fn, sql, data_dir):
+    assert_same(fn(spark, data_dir), duckdb_frame(sql, data_dir))

@@ -279,3 +279,43 @@ GOLD_SCHEMA = schemas._struct(
 PAYLOAD_SILVER_SCHEMA = schemas.T.StructType(
     SILVER_SCHEMA.fields + schemas._struct(("run_id", schemas.S), ("request_no", schemas.L), ("pos", schemas.L)).fields
 )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the bucket-series queries return, written over
+# the gold build's own reference query (views named after the tables).
+
+def _over_gold(body: str) -> str:
+    from tidemark.plans import reference_sql
+    return f"WITH gold AS (\n{reference_sql('news_gold_build')}\n)\n{body}"
+
+
+# The rolling shock of each non-empty bucket, as gold holds it.
+NEWS_SHOCK_SQL = _over_gold("SELECT ts AS bucket, article_count, news_shock FROM gold")
+
+_LOOKBACKS_SQL = [(1, "15min"), (4, "1h"), (12, "3h"), (24, "6h")]
+
+# Moving averages of bucket counts over 1, 4, 12 and 24 rows and the change from each.
+VOLUME_MOMENTUM_SQL = _over_gold(
+    "SELECT ts AS bucket, article_count"
+    + "".join(
+        f",\n  avg(article_count) OVER (ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        f" AS article_count_ma_{sfx},\n  article_count - avg(article_count) OVER"
+        f" (ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS article_count_change_{sfx}"
+        for n, sfx in _LOOKBACKS_SQL)
+    + "\nFROM gold")
+
+# Moving averages of bucket mean tone (NULLs skipped) and the change from each.
+TONE_MOMENTUM_SQL = _over_gold(
+    "SELECT ts AS bucket, avg_tone"
+    + "".join(
+        f",\n  avg(avg_tone) OVER (ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS tone_ma_{sfx},"
+        f"\n  avg_tone - avg(avg_tone) OVER (ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        f" AS tone_change_{sfx}"
+        for n, sfx in _LOOKBACKS_SQL)
+    + "\nFROM gold")
+
+# Gold rows of the default range, both ends inclusive.
+FEATURES_TIME_RANGE_SQL = _over_gold(
+    "SELECT ts, article_count, avg_tone, news_shock FROM gold\n"
+    "WHERE ts BETWEEN TIMESTAMP '2024-09-17 00:00:00' AND TIMESTAMP '2024-09-19 23:45:00'")
