@@ -39,6 +39,7 @@ CASES = [
     (macro.macro_observations_scan, "macro_observations_scan"),
     (macro.category_series_closure, "category_series_closure"),
     (news.news_dedup_first, "news_dedup_first"),
+    (markets.market_odds_buckets, "market_odds_buckets"),
 ]
 
 COMPOSED = [
@@ -46,6 +47,9 @@ COMPOSED = [
     (news.volume_momentum, news.VOLUME_MOMENTUM_SQL),
     (news.tone_momentum, news.TONE_MOMENTUM_SQL),
     (news.features_time_range, news.FEATURES_TIME_RANGE_SQL),
+    (news.news_window_features, news.WINDOW_FEATURES_SQL),
+    (news.window_topic_labels, news.WINDOW_TOPIC_LABELS_SQL),
+    (news.window_top_sources, news.WINDOW_TOP_SOURCES_SQL),
 ]
 
 

@@ -319,3 +319,14 @@ TONE_MOMENTUM_SQL = _over_gold(
 FEATURES_TIME_RANGE_SQL = _over_gold(
     "SELECT ts, article_count, avg_tone, news_shock FROM gold\n"
     "WHERE ts BETWEEN TIMESTAMP '2024-09-17 00:00:00' AND TIMESTAMP '2024-09-19 23:45:00'")
+
+# Per-bucket volume, distinct sources, English share and tone statistics.
+WINDOW_FEATURES_SQL = _over_gold(
+    "SELECT ts AS bucket, article_count, unique_domains, unique_countries, english_count, english_ratio,"
+    " avg_tone, tone_std, tone_min, tone_max FROM gold")
+
+# Per-bucket topic labels in first-seen order.
+WINDOW_TOPIC_LABELS_SQL = _over_gold("SELECT ts AS bucket, query_labels FROM gold")
+
+# Per-bucket five most frequent domains and countries.
+WINDOW_TOP_SOURCES_SQL = _over_gold("SELECT ts AS bucket, top_domains, top_countries FROM gold")
