@@ -57,7 +57,8 @@ def macro_export_job(spark: SparkSession, data_dir: str, root: int = RATES_ROOT)
     write_csv(spread_by_partition(keyed, ["file_key"]), f"{out}/by_series", ["file_key"])
     back = read_csv(spark, f"{out}/by_series", schemas.T.StructType(OBS_SCHEMA.fields + [
         schemas.T.StructField("file_key", schemas.S)]))
-    write_csv(back.select("series_id", "date", "value").coalesce(1), f"{out}/consolidated", sep="\t")
+    # One file by design; the shuffle keeps the read parallel up to the writer.
+    write_csv(back.select("series_id", "date", "value").repartition(1), f"{out}/consolidated", sep="\t")
     return back.select("series_id", "date", "value")
 
 
@@ -70,7 +71,8 @@ def macro_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = mc.typed_observations(_t(spark, data_dir, "macro_observations")).select(
         "series_id", "date", "value", "realtime_start").distinct()
     out = new_output_dir(spark, "macro_consolidate")
-    write_csv(obs.coalesce(1), out, sep="\t")
+    # One file by design; the shuffle keeps the distinct parallel up to the writer.
+    write_csv(obs.repartition(1), out, sep="\t")
     return read_csv(spark, out, CONSOLIDATED_SCHEMA, sep="\t")
 
 
