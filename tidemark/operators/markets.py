@@ -60,8 +60,12 @@ def yes_tokens(trades: DataFrame) -> DataFrame:
 
 
 def keep_yes_token(trades: DataFrame) -> DataFrame:
-    """Keep each market's YES-token trades; all trades when it has none."""
-    picks = broadcast_if_small(yes_tokens(trades))
+    """Keep each market's YES-token trades; all trades when it has none.
+
+    The picks (one row per market) are aggregated once and stored, then
+    broadcast after a size check; trades of a hot market stay spread.
+    """
+    picks = broadcast_if_small(yes_tokens(trades), materialize=True)
     j = trades.join(picks, "condition_id", "left")
     return j.where(F.col("yes_token").isNull() | (F.col("token_id") == F.col("yes_token"))).drop("yes_token")
 

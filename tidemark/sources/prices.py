@@ -6,7 +6,8 @@ data line is then matched to the header line that precedes it in its file.
 Headers are few (a handful per file), so they are gathered into a table of
 ``[line_no, next_header)`` ranges and joined to the lines. When that table
 is small it is broadcast, so a file holding most of the rows is never sent
-to one task; otherwise the range join is shuffled on the file name.
+to one task; otherwise the range join is shuffled on the file name. The
+header table is stored once, so the size check and the join share it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import strip_ws
+from tidemark.operators.joins import broadcast_if_small
 
 MAX_CELLS = 16
 _CELL_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_CELLS))
@@ -64,14 +66,14 @@ def attach_headers(parsed: DataFrame, heads: DataFrame) -> DataFrame:
     dropped (an inner join with ``h_from < line_no < h_to``).
     """
     data = parsed.where(~F.col("is_header") & ~F.col("blank"))
-    n_heads = heads.count()
-    side = F.broadcast(heads) if n_heads <= BROADCAST_HEADER_LIMIT else heads
+    side = broadcast_if_small(heads.withColumnRenamed("file_name", "h_file"), BROADCAST_HEADER_LIMIT,
+                              materialize=True)
     cond = (
-        (data["file_name"] == side["file_name"])
-        & (data["line_no"] > side["h_from"])
-        & (side["h_to"].isNull() | (data["line_no"] < side["h_to"]))
+        (F.col("file_name") == F.col("h_file"))
+        & (F.col("line_no") > F.col("h_from"))
+        & (F.col("h_to").isNull() | (F.col("line_no") < F.col("h_to")))
     )
-    return data.join(side, cond, "inner").select(data["file_name"], "line_no", "line", "cells", "names")
+    return data.join(side, cond, "inner").select("file_name", "line_no", "line", "cells", "names")
 
 
 def named_cell(name: str) -> F.Column:
@@ -111,8 +113,7 @@ def three_row_records(lines: DataFrame) -> DataFrame:
     meta = firsts.join(tickers, "file_name").select(
         "file_name", "fields",
         F.try_element_at(F.filter(F.slice(F.col("tk"), 2, MAX_CELLS), lambda c: c != ""), F.lit(1)).alias("ticker"))
-    n_files = meta.count()
-    side = F.broadcast(meta) if n_files <= BROADCAST_HEADER_LIMIT else meta
+    side = broadcast_if_small(meta, BROADCAST_HEADER_LIMIT, materialize=True)
     body = lines.where((F.col("line_no") > 3) & (strip_ws(F.col("line")) != ""))
     j = with_cells(body.join(side, "file_name"))
 
