@@ -29,6 +29,63 @@ DEFAULT_RULES: dict[str, list[list[str]]] = {
 }
 
 
+# Topic rules of the news fetch (topic -> AND of OR-groups).
+FETCH_RULES: dict[str, list[list[str]]] = {
+    "fed_fomc": [["Federal Reserve", "FOMC", "Fed meeting", "Fed decision", "Federal Open Market Committee"]],
+    "rate_decision": [[
+        "rate cut", "rate hike", "interest rate", "rate decision", "rate increase", "rate decrease",
+        "basis points",
+    ]],
+    "fed_officials": [["Jerome Powell", "Powell", "Fed Chair", "Fed chairman", "Fed governor", "Fed president"]],
+    "monetary_policy": [[
+        "monetary policy", "quantitative easing", "QE", "tightening", "hawkish", "dovish", "fed funds rate",
+    ]],
+}
+
+# Additional topic rules of the news fetch, enabled as needed.
+ADDITIONAL_RULES: dict[str, list[list[str]]] = {
+    "inflation_fed": [["Federal Reserve"], ["inflation", "CPI", "PCE", "price stability"]],
+    "employment_fed": [["Federal Reserve"], ["employment", "labor market", "unemployment", "jobs"]],
+    "treasury_market": [[
+        "Treasury yield", "Treasury bond", "10-year yield", "2-year yield", "yield curve", "bond market",
+    ]],
+    "fed_balance_sheet": [[
+        "Fed balance sheet", "quantitative tightening", "QT", "asset purchases", "Treasury holdings",
+    ]],
+}
+
+# Search terms of the bulk fetch (topic -> words). The words of a term are
+# not quoted, so each must appear on its own: one group per word.
+BULK_TERMS: dict[str, str] = {
+    "federal_reserve": "Federal Reserve",
+    "fomc": "FOMC",
+    "rate_decision": "interest rate decision",
+    "rate_hike": "rate hike",
+    "rate_cut": "rate cut",
+    "powell": "Jerome Powell",
+    "fed_chair": "Fed chairman",
+    "monetary_policy": "monetary policy",
+    "inflation": "inflation CPI",
+    "treasury_yield": "Treasury yield",
+    "treasury_bond": "Treasury bond",
+    "central_bank": "central bank policy",
+    "economic_outlook": "economic outlook growth",
+    "quantitative": "quantitative easing",
+    "hawkish": "hawkish dovish",
+    "fed_statement": "Fed statement",
+}
+BULK_RULES: dict[str, list[list[str]]] = {t: [[w] for w in term.split()] for t, term in BULK_TERMS.items()}
+
+# The quicker core set of the bulk fetch. "Powell OR Fed Chair" is
+# Powell, or both Fed and Chair: written as (Powell OR Fed) AND (Powell OR Chair).
+CORE_RULES: dict[str, list[list[str]]] = {
+    "federal_reserve": [["Federal"], ["Reserve"]],
+    "interest_rate": [["interest"], ["rate"]],
+    "fed_chair": [["Powell", "Fed"], ["Powell", "Chair"]],
+    "monetary": [["monetary"], ["policy"]],
+}
+
+
 def group_pattern(phrases: list[str]) -> str:
     """Regex matching any phrase as whole words, case-insensitively."""
     alts = "|".join(r"\ ".join(re.escape(w) for w in p.split()) for p in phrases)

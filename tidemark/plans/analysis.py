@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import analysis as an
 from tidemark.operators import news
 from tidemark.operators.dedup import top_n_per_key
-from tidemark.operators.topics import match_topics
+from tidemark.operators.topics import BULK_RULES, match_topics
 from tidemark.plans.news import _articles, silver_articles
 from tidemark.session import new_output_dir
 
@@ -82,6 +82,12 @@ def topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_topics(firsts, "title")
 
 
+def topic_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article title labelled with every topic of the sixteen-topic bulk set it satisfies."""
+    firsts = news.dedup_first(_articles(spark, data_dir))
+    return match_topics(firsts, "title", BULK_RULES)
+
+
 # ---------------------------------------------------------------- caps, audits
 
 def capped(silver: DataFrame, n: int = 250) -> DataFrame:
