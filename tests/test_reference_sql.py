@@ -40,6 +40,10 @@ CASES = [
     (macro.category_series_closure, "category_series_closure"),
     (news.news_dedup_first, "news_dedup_first"),
     (markets.market_odds_buckets, "market_odds_buckets"),
+    (markets.token_trades_scan, "token_trades_scan"),
+    (markets.contract_trades_scan, "contract_trades_scan"),
+    (markets.token_trades_export, "token_trades_export"),
+    (markets.contract_trades_export, "contract_trades_export"),
 ]
 
 COMPOSED = [
