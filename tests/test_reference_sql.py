@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_frame
 from conftest import data_root, sf_dir
-from tidemark.plans import analysis, macro, markets, news, reference_sql
+from tidemark.plans import analysis, bronze, macro, markets, news, reference_sql
 
 CASES = [
     (news.news_clean, "news_clean"),
@@ -44,6 +44,10 @@ CASES = [
     (markets.contract_trades_scan, "contract_trades_scan"),
     (markets.token_trades_export, "token_trades_export"),
     (markets.contract_trades_export, "contract_trades_export"),
+    (markets.event_markets_scan, "event_markets_scan"),
+    (markets.trades_conform, "trades_conform"),
+    (news.news_silver_build, "news_silver_build"),
+    (bronze.news_silver_upsert, "news_silver_upsert"),
 ]
 
 COMPOSED = [
