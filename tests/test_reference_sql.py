@@ -48,6 +48,9 @@ CASES = [
     (markets.trades_conform, "trades_conform"),
     (news.news_silver_build, "news_silver_build"),
     (bronze.news_silver_upsert, "news_silver_upsert"),
+    (bronze.bronze_daily_sink, "bronze_daily_sink"),
+    (bronze.news_bronze_compact, "news_bronze_compact"),
+    (bronze.bronze_snapshot_sink, "bronze_snapshot_sink"),
 ]
 
 COMPOSED = [
