@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same, duckdb_frame
 from conftest import data_root, sf_dir
-from tidemark.plans import analysis, bronze, macro, markets, news, reference_sql
+from tidemark.plans import analysis, bronze, fusion, macro, markets, news, reference_sql
 
 CASES = [
     (news.news_clean, "news_clean"),
@@ -61,6 +61,7 @@ COMPOSED = [
     (news.news_window_features, news.WINDOW_FEATURES_SQL),
     (news.window_topic_labels, news.WINDOW_TOPIC_LABELS_SQL),
     (news.window_top_sources, news.WINDOW_TOP_SOURCES_SQL),
+    (fusion.fusion_on_bucket, fusion.FUSION_ON_BUCKET_SQL),
 ]
 
 

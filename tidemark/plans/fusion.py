@@ -25,3 +25,18 @@ def fusion_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_fusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fu.market_fusion(gold_rows(spark, data_dir), market_odds_buckets(spark, data_dir), _daily(spark, data_dir))
+
+
+def _fusion_on_bucket_sql() -> str:
+    from tidemark.plans import reference_sql
+    return (
+        f"WITH gold AS (\n{reference_sql('news_gold_build')}\n),\n"
+        f"odds AS (\n{reference_sql('market_odds_buckets')}\n)\n"
+        "SELECT coalesce(g.ts, o.bucket) AS ts, g.article_count, g.avg_tone, g.news_shock, o.label, o.last_price\n"
+        "FROM gold g FULL OUTER JOIN odds o ON g.ts = o.bucket"
+    )
+
+
+# DuckDB statement of fusion_on_bucket: gold buckets full-outer-joined with
+# the last odds per label on the 15-minute bucket.
+FUSION_ON_BUCKET_SQL = _fusion_on_bucket_sql()
