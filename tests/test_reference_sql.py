@@ -62,6 +62,7 @@ COMPOSED = [
     (news.window_topic_labels, news.WINDOW_TOPIC_LABELS_SQL),
     (news.window_top_sources, news.WINDOW_TOP_SOURCES_SQL),
     (fusion.fusion_on_bucket, fusion.FUSION_ON_BUCKET_SQL),
+    (macro.keyed_csv_sink, macro.KEYED_CSV_SINK_SQL),
 ]
 
 

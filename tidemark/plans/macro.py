@@ -84,3 +84,15 @@ def keyed_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = schemas.T.StructType(CONSOLIDATED_SCHEMA.fields + [schemas.T.StructField("file_key", schemas.S)])
     back = read_csv(spark, out, schema)
     return back.groupBy("file_key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _keyed_csv_sink_sql() -> str:
+    from tidemark.plans import reference_sql
+    return (
+        "SELECT regexp_replace(series_id, '[^\\p{L}\\p{N}_-]', '_', 'g') AS file_key, count(*) AS n\n"
+        f"FROM (\n{reference_sql('macro_observations_scan')}\n)\nGROUP BY 1"
+    )
+
+
+# DuckDB statement of keyed_csv_sink: rows per file-safe series key.
+KEYED_CSV_SINK_SQL = _keyed_csv_sink_sql()
