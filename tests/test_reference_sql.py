@@ -51,6 +51,7 @@ CASES = [
     (bronze.bronze_daily_sink, "bronze_daily_sink"),
     (bronze.news_bronze_compact, "news_bronze_compact"),
     (bronze.bronze_snapshot_sink, "bronze_snapshot_sink"),
+    (macro.macro_consolidate, "macro_consolidate"),
 ]
 
 COMPOSED = [
