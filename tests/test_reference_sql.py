@@ -52,6 +52,7 @@ CASES = [
     (bronze.news_bronze_compact, "news_bronze_compact"),
     (bronze.bronze_snapshot_sink, "bronze_snapshot_sink"),
     (macro.macro_consolidate, "macro_consolidate"),
+    (analysis.topic_match, "topic_match"),
 ]
 
 COMPOSED = [
