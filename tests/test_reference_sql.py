@@ -65,6 +65,7 @@ COMPOSED = [
     (news.window_top_sources, news.WINDOW_TOP_SOURCES_SQL),
     (fusion.fusion_on_bucket, fusion.FUSION_ON_BUCKET_SQL),
     (macro.keyed_csv_sink, macro.KEYED_CSV_SINK_SQL),
+    (analysis.topic_rules_all, analysis.TOPIC_RULES_ALL_SQL),
 ]
 
 

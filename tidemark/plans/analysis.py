@@ -248,3 +248,27 @@ def news_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report.coalesce(1).write.mode("overwrite").json(out)
     arts.unpersist()
     return spark.read.schema("analysis string, part string, payload string").json(out)
+
+
+def _topic_rules_all_sql() -> str:
+    from tidemark.operators.topics import BULK_TERMS
+
+    def word(w: str) -> str:
+        return f"regexp_matches(t, '(?i)(^|[^\\p{{L}}\\p{{N}}]){w}($|[^\\p{{L}}\\p{{N}}])')"
+
+    branches = [
+        f"SELECT article_id, '{topic}' AS topic FROM firsts WHERE " + " AND ".join(word(w) for w in term.split())
+        for topic, term in BULK_TERMS.items()
+    ]
+    return (
+        "WITH firsts AS (\n"
+        "  SELECT article_id, title AS t FROM (\n"
+        "    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY ingest_seq) AS rn FROM news_articles\n"
+        "  ) WHERE rn = 1 AND title IS NOT NULL\n"
+        ")\n" + "\nUNION ALL\n".join(branches)
+    )
+
+
+# DuckDB statement of topic_rules_all: each bulk topic needs every word of its
+# search term as a whole word, case-insensitively.
+TOPIC_RULES_ALL_SQL = _topic_rules_all_sql()
