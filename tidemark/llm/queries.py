@@ -5,10 +5,10 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import sharding, warc
+from tidemark.llm import language, licenses, packing, sharding, warc
 from tidemark.sources.tables import table_path
 
 
@@ -27,3 +27,26 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, equal payloads once, and list the records as read back."""
     manifest = warc.archive_pages(spark, _table(spark, data_dir, "pages"))
     return warc.read_archives(manifest, with_payload=False).drop("url", "payload")
+
+
+def _held_out(folds: int) -> Column:
+    """True for the documents that no model may learn from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == 2, F.lit(False))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence texts and notices among all documents."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.train(docs.where(~_held_out(4)))
+    found = docs.select("doc_id", _held_out(4).alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 1024."""
+    return packing.pack(packing.tokenized_pieces(_table(spark, data_dir, "documents"), 1024), 1024)
