@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, licenses, packing, sharding, warc
+from tidemark.llm import language, licenses, packing, sharding, similarity, warc
 from tidemark.sources.tables import table_path
 
 
@@ -50,3 +50,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 1024."""
     return packing.pack(packing.tokenized_pieces(_table(spark, data_dir, "documents"), 1024), 1024)
+
+
+def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all documents that share four fifths of their five-word shingles."""
+    return similarity.similar_groups(_table(spark, data_dir, "documents"), percent=80, size=5)
