@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, licenses, packing, sharding, similarity, warc
+from tidemark.llm import decontamination, language, licenses, packing, sharding, similarity, warc
 from tidemark.sources.tables import table_path
 
 
@@ -55,3 +55,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents that share four fifths of their five-word shingles."""
     return similarity.similar_groups(_table(spark, data_dir, "documents"), percent=80, size=5)
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark questions in all documents, also with other numbers, names or units."""
+    return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
