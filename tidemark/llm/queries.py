@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, packing, sharding, similarity, warc
+from tidemark.llm import decontamination, language, licenses, packing, repeats, sharding, similarity, warc
 from tidemark.sources.tables import table_path
 
 
@@ -60,3 +60,8 @@ def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark questions in all documents, also with other numbers, names or units."""
     return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50)
