@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, packing, repeats, sharding, similarity, warc
+from tidemark.llm import decontamination, language, licenses, neighbours, packing, repeats, sharding, similarity, warc
 from tidemark.sources.tables import table_path
 
 
@@ -65,3 +65,9 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=50)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
