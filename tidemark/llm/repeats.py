@@ -14,19 +14,18 @@ a text copied all over the corpus grows with the blocks, not with the copies.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import Block, load_block, store_blocks
 from tidemark.llm.suffixes import LONGEST, sort_suffixes
-from tidemark.llm.words import BYTE_VALUES, byte_slices, mix, powers
+from tidemark.llm.words import BYTE_VALUES, mix, powers
 from tidemark.session import new_output_dir
 
 GRAM = 16  # bytes hashed to choose a string's shard
@@ -43,7 +42,18 @@ class Stretches(NamedTuple):
     docs: np.ndarray  # place of the document in the block
 
 
-def _stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
+def _stretches(data: np.ndarray, bounds: np.ndarray, length: int, slice_bytes: int = 1 << 18) -> Stretches:
+    """The stretches of a block, found a few texts at a time so that the arrays stay in the processor's cache."""
+    parts, i = [], 0
+    while i < len(bounds) - 1:
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + slice_bytes, "right")) - 1)
+        found = _stretches_of_slice(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i], length)
+        parts.append(found._replace(starts=found.starts + bounds[i], docs=found.docs + i))
+        i = j
+    return Stretches(*map(np.concatenate, zip(*parts)))
+
+
+def _stretches_of_slice(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
     n = len(data) - length + 1
     sizes = np.diff(bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
@@ -77,59 +87,6 @@ def _sums(data: np.ndarray):
     return lambda at, n: (sums[at + n] - sums[at]) * down[at]
 
 
-class Block(NamedTuple):
-    data: np.ndarray
-    bounds: np.ndarray
-    ids: np.ndarray  # documents without an id have -1 in ``known``
-    known: np.ndarray
-
-
-def _store_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
-    """Write the texts below ``folder``; returns rows (path, bytes), one for each block that a finished task wrote."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, place = pafs.FileSystem.from_uri(folder)
-        held, size = [], 0
-
-        def close() -> pa.RecordBatch:
-            name = f"{uuid.uuid4().hex}.arrow.zst"
-            with fs.open_output_stream(f"{place}/{name}") as out, \
-                    pa.ipc.new_stream(out, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                for part in held:
-                    stream.write_batch(part)
-            return pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "bytes": [size]})
-
-        for batch in batches:
-            text = batch["text"].cast(pa.large_string()).fill_null("")
-            batch = pa.RecordBatch.from_arrays([batch["doc_id"], text], ["doc_id", "text"])
-            for first, data, bounds in byte_slices(text, block_bytes):
-                # A copy, so that a slice doesn't hold on to its whole batch.
-                held.append(batch.take(pa.array(np.arange(first, first + len(bounds) - 1))))
-                size += len(data)
-                if size >= block_bytes // 2:
-                    yield close()
-                    held, size = [], 0
-        if held:
-            yield close()
-
-    fs, place = pafs.FileSystem.from_uri(folder)
-    fs.create_dir(place, recursive=True)
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(write, "path string, bytes long").write.parquet(f"{folder}/list")
-    return docs.sparkSession.read.schema("path string, bytes long").parquet(f"{folder}/list")
-
-
-def _load(path: str) -> Block:
-    fs, place = pafs.FileSystem.from_uri(path)
-    with fs.open_input_stream(place) as source, pa.ipc.open_stream(source) as stream:
-        table = stream.read_all().combine_chunks()
-    text = table["text"].combine_chunks()
-    text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
-    parts = [*byte_slices(text, 1 << 62)]
-    _, data, bounds = parts[0]
-    ids = table["doc_id"]
-    return Block(data, bounds, ids.fill_null(-1).to_numpy(), ids.is_valid().to_numpy())
-
-
 class Open(NamedTuple):
     """The stretches of a block that other documents may share, and which of them stand for equal ones."""
 
@@ -179,29 +136,64 @@ def _in_two_blocks(table: pa.Table) -> pa.Table:
 def _settle_shard(table: pa.Table, length: int, memory: int) -> pa.Table:
     """Of the stretches of one shard: runs (stretch, from, to) of strings that a smaller doc_id has too, for each block."""
     unpack = zstandard.ZstdDecompressor().decompress
-    texts = [np.frombuffer(unpack(v.as_py()), np.uint8) for v in table["texts"]]
+    text = np.concatenate([np.frombuffer(unpack(v.as_py()), np.uint8) for v in table["texts"]])
     ids = [np.frombuffer(v.as_buffer(), np.int64) for v in table["ids"]]
-    places = [np.frombuffer(v.as_buffer(), np.int64) for v in table["places"]]
-    text = np.concatenate(texts)
+    places = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in table["places"]])
     owner = np.concatenate(ids)
     ends = np.flatnonzero(text == END)
     starts = np.append(0, ends[:-1] + 1)
+    sizes = ends - starts
+
+    # Equal stretches are sorted as one, that of the smallest doc_id; the others lose all their strings.
+    content = mix(_sums(text)(starts, sizes)) + sizes.astype(np.uint64)
+    order = np.lexsort((owner, content))
+    head = np.append(True, content[order][1:] != content[order][:-1])
+    one = order[head]
+    stands_for = np.empty(len(order), np.int64)
+    stands_for[order] = np.cumsum(head) - 1
+    later = owner > owner[one][stands_for]
+
+    take = np.repeat(starts[one] - np.cumsum(sizes[one] + 1) + sizes[one] + 1, sizes[one] + 1) + np.arange((sizes[one] + 1).sum())
+    stretch, at = _taken_strings(text[take], owner[one], length, memory)
+    edges = np.flatnonzero(np.append(True, (stretch[1:] != stretch[:-1]) | (at[1:] != at[:-1] + 1))) if len(at) else at
+    last = np.append(edges[1:], len(at)) - 1
+    run_of, run_from, run_to = stretch[edges], at[edges], at[last] + 1 if len(at) else at
+
+    # Stretches that came from the same document's copy share its runs.
+    rest = np.flatnonzero(~later)
+    low, high = (np.searchsorted(run_of, stands_for[rest], side) for side in ("left", "right"))
+    which = np.repeat(rest, high - low)
+    pick = np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(which))
+    gone = np.flatnonzero(later)
+    every = np.concatenate([gone, which])
+    runs = np.column_stack([places[every], np.append(np.zeros(len(gone), int), run_from[pick]),
+                            np.append(sizes[gone] - length + 1, run_to[pick])])
+    by_place = np.argsort(every, kind="stable")
+    cuts = np.searchsorted(every[by_place], np.cumsum([0, *map(len, ids)]))
+    runs = runs[by_place]
+    return pa.table({"path": table["path"], "runs": pa.array([runs[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+
+def _taken_strings(text: np.ndarray, owner: np.ndarray, length: int, memory: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strings that a stretch with a smaller ``owner`` holds too: their stretch and place in it, in that order.
+
+    Each stretch of ``text`` ends with END.
+    """
+    ends = np.flatnonzero(text == END)
+    starts = np.append(0, ends[:-1] + 1)
+    stretch_at = np.repeat(np.arange(len(ends)), ends - starts + 1)
     order, shared = sort_suffixes(text, memory)
-    stretch = np.searchsorted(ends, order)
-    # Strings only; what is left near the end of a stretch is too short.
-    full = order + length <= ends[stretch]
+    # What is left near the end of a stretch is too short for a string.
+    full = order + length <= ends[stretch_at[order]]
     group = np.cumsum(shared < length)[full]
-    order, stretch = order[full], stretch[full]
+    order = order[full]
+    own = owner[stretch_at[order]]
     heads = np.flatnonzero(np.diff(group, prepend=-1))
-    least = np.minimum.reduceat(owner[stretch], heads) if len(heads) else owner[:0]
-    taken = np.zeros(len(text) + 1, bool)
-    taken[order[np.repeat(least, np.diff(np.append(heads, len(order)))) < owner[stretch]]] = True
-    edges = np.flatnonzero(np.diff(taken.astype(np.int8), prepend=0))
-    run_from, run_to = edges[::2], edges[1::2]
-    at = np.searchsorted(ends, run_from)
-    runs = np.column_stack([np.concatenate(places)[at], run_from - starts[at], run_to - starts[at]])
-    cuts = np.searchsorted(at, np.cumsum([0, *map(len, ids)]))
-    return pa.table({"path": table["path"], "runs": pa.array([runs[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
+    least = np.minimum.reduceat(own, heads) if len(heads) else own
+    taken = np.zeros(len(text), bool)
+    taken[order[np.repeat(least, np.diff(np.append(heads, len(order)))) < own]] = True
+    at = np.flatnonzero(taken)
+    return stretch_at[at], at - starts[stretch_at[at]]
 
 
 def _joined(values: list | None, kind: type) -> np.ndarray:
@@ -228,13 +220,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
         raise ValueError(f"length must lie between {GRAM} and {LONGEST}")
     spark = docs.sparkSession
     folder = new_output_dir(spark, "repeats")
-    blocks = _store_blocks(docs, folder, block_bytes)
+    blocks = store_blocks(docs.select(F.col("doc_id").cast("long"), "text"), folder, block_bytes)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(parts, (blocks.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes)
 
     def read_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b["path"].to_pylist()):
-            block = _load(path)
+            block = load_block(path)
             hashes = np.unique(_stretches(block.data, block.bounds, length).hashes)
             order, cuts = _shard(hashes, n_shards)
             some = np.flatnonzero(np.diff(cuts))
@@ -247,12 +239,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
     twice = hashes.groupBy("shard").applyInArrow(_in_two_blocks, "path string, hashes binary")
     twice = twice.groupBy("path").agg(F.collect_list("hashes").alias("hashes"))
     # Read twice below, so it is kept.
-    marked = blocks.select("path").join(twice, "path", "left").repartition(max(parts, 1), "path").checkpoint()
+    marked = blocks.select("path").join(twice.hint("merge"), "path", "left").repartition(max(parts, 1), "path").checkpoint()
 
     def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for row in (r for b in batches for r in b.to_pylist()):
-            block = _load(row["path"])
+            block = load_block(row["path"])
             found, _, sent = _open_stretches(block, length, np.sort(_joined(row["hashes"], np.uint64)))
             order, cuts = _shard(found.hashes[sent], n_shards)
             for k in np.flatnonzero(np.diff(cuts)):
@@ -271,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            block = _load(row["path"])
+            block = load_block(row["path"])
             gone = _removed(block, length, np.sort(_joined(row["hashes"], np.uint64)), _joined(row["runs"], np.int64).reshape(-1, 3))
             rows = []
             for k, (i, j) in enumerate(zip(block.bounds[:-1], block.bounds[1:])):
@@ -284,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
-    out = marked.join(settled, "path", "left").select("path", "hashes", "runs").mapInArrow(
+    out = marked.join(settled.hint("merge"), "path", "left").select("path", "hashes", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     return out if with_text else out.drop("text")
 
