@@ -140,4 +140,5 @@ def identify(text: Column, model: LanguageModel) -> Column:
             names, scores = score_texts(shared.value, batch.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return predict(text)
+    # Costly, so the optimizer must not copy it into a filter.
+    return predict.asNondeterministic()(text)

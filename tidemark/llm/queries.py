@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, neighbours, packing, repeats, sharding, similarity, warc
+from tidemark.llm import decontamination, language, licenses, neighbours, packing, repeats, scoring, sharding, similarity, warc
 from tidemark.sources.tables import table_path
 
 
@@ -71,3 +71,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings to every hundredth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model that learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scores = scoring.score_documents(docs, ~_held_out(7))
+    return scores.withColumn("held_out", _held_out(7))
