@@ -22,7 +22,8 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -30,6 +31,10 @@ from tidemark.llm.words import byte_slices, distinct_shingles, mix, split_words
 from tidemark.session import shared_dir
 
 
+BITS = 1024
+AT_ONCE = 2000  # documents whose sets are held together
+
+
 def least_overlap(n: int, m: int, percent: int) -> int:
     """The smallest intersection that makes sets of ``n`` and ``m`` elements similar."""
     return -(-percent * (n + m) // (100 + percent))
@@ -73,26 +78,34 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int | None, np.nda
             yield ids[first + k], shingles
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bit for each of BITS classes of elements: whether their number is odd."""
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % BITS, minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _profile(docs: DataFrame, size: int, often: int = 4) -> DataFrame:
-    """A row for each document (doc_id, n, two hashes of its set) and for each shingle that a task sees often (n, key)."""
+    """A row for each document (doc_id, n, two hashes of its set, parities) and for each shingle that a task sees often (n, key)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, held = [], []
+        for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
+            rows, held, parities = [], [], []
             for doc_id, s in _sets(batch, size):
                 rows.append((doc_id, len(s), int(s.sum()) & 2**63 - 1, int(mix(s ^ np.uint64(77)).sum()) & 2**63 - 1))
+                parities.append(np.frombuffer(_parities(s), np.int64))
                 held.append(s)
             shingles, counts = np.unique(np.concatenate(held), return_counts=True) if held else ([], np.zeros(0))
             common = np.flatnonzero(counts >= often)
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64()), pa.array(parities, pa.list_(pa.int64()))], names)
             if len(common):
                 none = pa.nulls(len(common), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [none, pa.array(counts[common]), none, none, pa.array(shingles[common].view(np.int64))], names)
+                    [none, pa.array(counts[common]), none, none, pa.array(shingles[common].view(np.int64)),
+                     pa.nulls(len(common), pa.list_(pa.int64()))], names)
 
-    names = ["doc_id", "n", "set_a", "set_b", "key"]
-    return docs.mapInArrow(read, "doc_id long, n long, set_a long, set_b long, key long")
+    names = ["doc_id", "n", "set_a", "set_b", "key", "parities"]
+    return docs.mapInArrow(read, "doc_id long, n long, set_a long, set_b long, key long, parities array<long>")
 
 
 def _list_entries(docs: DataFrame, size: int, percent: int, boundary: int, common: np.ndarray) -> DataFrame:
@@ -116,7 +129,7 @@ def _list_entries(docs: DataFrame, size: int, percent: int, boundary: int, commo
         return np.concatenate(found)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
             held = [(doc_id, len(s), int(s.sum()) & 2**63 - 1, keys(s)) for doc_id, s in _sets(batch, size) if len(s) and doc_id is not None]
             if held:
                 times = [len(k) for *_, k in held]
@@ -128,25 +141,53 @@ def _list_entries(docs: DataFrame, size: int, percent: int, boundary: int, commo
     return docs.mapInArrow(read, "key long, doc_id long, n long, set_a long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, packed): compressed texts, several times smaller than their sets of hashes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [press((text or "").encode()) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+    return docs.mapInArrow(pack, "doc_id long, packed binary")
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the rows ``a`` and ``b`` (n, parities) can have similar sets.
+
+    A class of elements whose parity differs has an element that only one set
+    holds, so sets with more such classes than similar sets may differ in are
+    not similar. Neither are sets of too different sizes.
+    """
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = F.aggregate(F.zip_with(f"{a}.parities", f"{b}.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            keep = []
-            for a, b in zip(batch["set_of_a"], batch["set_of_b"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for at in range(0, batch.num_rows, 200):
+                part, keep = batch.slice(at, 200), []
+                x_sets, y_sets = (
+                    _sets(pa.RecordBatch.from_arrays([part[c], pa.array([unpack(v.as_py()).decode() for v in part[f"text_of_{c}"]], pa.string())],
+                                                     ["doc_id", "text"]), size) for c in ("a", "b"))
+                for (_, x), (_, y) in zip(x_sets, y_sets):
+                    both = len(x) + len(y) - len(np.union1d(x, y))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_of_b")), "b").join(
-        sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_of_a")), "a")
-    return joined.select("a", "b", "set_of_a", "set_of_b").mapInArrow(check, "a long, b long")
+    joined = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("text_of_b")), "b").join(
+        texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("text_of_a")), "a")
+    return joined.select("a", "b", "text_of_a", "text_of_b").mapInArrow(check, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_common: int = 1 << 16,
-                   open_pairs: int = 10) -> DataFrame:
+                   open_pairs: int = 100) -> DataFrame:
     """Group the documents (doc_id, text) whose shingle sets are similar, directly or through others.
 
     Words are parted by ASCII white space, A-Z in lower case. A set holds the
@@ -184,15 +225,23 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_commo
     members = entries.where(F.col("low") < F.col("high")).groupBy("key", "set_a", "n").agg(F.min("doc_id").alias("doc_id"))
     # Near copies share many lists with the same members; one of those is enough.
     members = members.withColumn("all", F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).over(in_list))
-    members = members.groupBy("all", "doc_id").agg(F.first("n").alias("n")).withColumnRenamed("all", "list").checkpoint()
+    members = members.select(F.col("all").alias("list"), "doc_id").distinct().checkpoint()
 
-    sets = _candidate_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), size).checkpoint()
-    links = labels = None
+    texts = _packed_texts(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    parities = known.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "parities")
+    each = Window.partitionBy("list")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), texts, size, percent).checkpoint()
+
+    # Most of a group of copies comes together when each document meets the first one of its lists.
+    nearest = members.withColumn("b", F.min("doc_id").over(each)).groupBy("doc_id").agg(F.min("b").alias("b"))
+    nearest = nearest.where(F.col("doc_id") != F.col("b")).join(parities, "doc_id")
+    links = compare(nearest.alias("a").join(parities.alias("b"), (F.col("a.b") == F.col("b.doc_id")) & _may_be_similar("a", "b", percent)))
     for turn in range(1, 1 << 62):
-        state = members if labels is None else members.join(labels, F.col("doc_id") == F.col("node"), "left").drop("node")
-        label = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
-        state = state.select("list", "doc_id", "n", label.alias("label"))
-        each = Window.partitionBy("list")
+        labels = components(links)
+        state = members.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+            "list", "doc_id", F.coalesce("component", "doc_id").alias("label"))
         state = state.withColumn("lowest", F.min("label").over(each)).withColumn("highest", F.max("label").over(each))
         state = state.where(F.col("lowest") < F.col("highest")).drop("lowest", "highest")
         state = state.withColumn("turn", F.row_number().over(each.orderBy("doc_id"))).checkpoint()
@@ -202,15 +251,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_commo
         if not left:
             break
         last = left <= open_pairs * n_docs
-        a, b = state.alias("a"), state.alias("b")
+        state = state.join(parities, "doc_id")
         pivot = F.col("b.turn") >= turn if last else F.col("b.turn") == turn
-        pairs = a.join(b, (F.col("a.list") == F.col("b.list")) & pivot & (F.col("a.turn") > F.col("b.turn"))
-                       & (F.col("a.label") != F.col("b.label"))
-                       & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent))
-        pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-        found = _similar(pairs, sets, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
+        links = links.unionByName(compare(state.alias("a").join(
+            state.alias("b"), (F.col("a.list") == F.col("b.list")) & pivot & (F.col("a.turn") > F.col("b.turn"))
+            & (F.col("a.label") != F.col("b.label")) & _may_be_similar("a", "b", percent))))
         if last:
             break
 
@@ -218,19 +263,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_commo
     repeated = known.where(F.col("n") > 0).join(firsts, same_set).where(F.col("doc_id").isNotNull())
     # A repeated doc_id ties the sets of its rows together.
     ties = repeated.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where(F.col("a") < F.col("b")).select("a", "b")
-    links = ties if links is None else links.unionByName(ties)
-    labels = components(links)
+    labels = components(links.unionByName(ties))
     out = out.join(labels, F.col("first") == F.col("node"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return out.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
-
-def _candidate_sets(docs: DataFrame, size: int) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc_id, s.tobytes()) for doc_id, s in _sets(batch, size)]
-            for k in range(0, len(rows), 1000):
-                ids, sets = zip(*rows[k:k + 1000])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    return docs.mapInArrow(read, "doc_id long, shingles binary")
