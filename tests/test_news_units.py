@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,16 +27,16 @@ def _pulls(spark, bodies, status=200):
 
 
 def test_flatten_time_id_and_partitions(spark):
-    body = '{"articles": [{"url": "https://example.com/article1", "seendate": "20241215T143052Z"}]}'
-    r = bronze_from_pulls(_pulls(spark, [body])).first()
-    assert r.seendate_parsed == dt.datetime(2024, 12, 15, 14, 30, 52)
-    assert (r.dt, r.hour) == ("2024-12-15", "14")
-    assert r.article_id == "e432f6672ae81dfc"
+    url, seen = "https://news.test/rates/41", "20240907T061809Z"
+    r = bronze_from_pulls(_pulls(spark, ['{"articles": [{"url": "%s", "seendate": "%s"}]}' % (url, seen)])).first()
+    assert r.seendate_parsed == dt.datetime(2024, 9, 7, 6, 18, 9)
+    assert (r.dt, r.hour) == ("2024-09-07", "06")
+    assert r.article_id == hashlib.md5(f"{url}|{seen}".encode()).hexdigest()[:16]
     assert r.title == "" and r.domain == "" and r.tone is None
 
 
 def test_flatten_empty_and_repeats(spark):
-    art = '{"url": "u", "seendate": "20241215T143052Z"}'
+    art = '{"url": "u", "seendate": "20240907T061809Z"}'
     b = bronze_from_pulls(_pulls(spark, ['{"articles": [' + art + "," + art + "]}", '{"articles": []}', "{}"]))
     ids = [r.article_id for r in b.collect()]
     assert len(ids) == 2 and len(set(ids)) == 1
@@ -59,9 +61,9 @@ def test_payload_status_and_escape_repair(spark):
 
 def test_clean_case_nulls_and_first_copy(spark):
     rows = [
-        dict(article_id="a", query_label="t1", seendate="20241215T143052Z", language=" ENGLISH\t",
-             sourcecountry=" us ", domain="CNN.com", tone=" 1.25 ", ingest_seq=2),
-        dict(article_id="a", query_label="t2", seendate="20241215T143052Z", language="german", ingest_seq=1),
+        dict(article_id="a", query_label="t1", seendate="20240907T061809Z", language=" ENGLISH\t",
+             sourcecountry=" us ", domain="Daily.TEST", tone=" 1.25 ", ingest_seq=2),
+        dict(article_id="a", query_label="t2", seendate="20240907T061809Z", language="german", ingest_seq=1),
         dict(article_id="b", query_label="t1", seendate="bad", ingest_seq=3),
         dict(article_id="c", query_label="t1", seendate="20241215T150000Z", tone="NaN", ingest_seq=4),
     ]
@@ -70,45 +72,47 @@ def test_clean_case_nulls_and_first_copy(spark):
     assert s["a"].query_label == "t2" and s["a"].language == "german" and s["a"].title == ""
     assert s["c"].tone is None and s["c"].domain == ""
     one = news.clean_articles(_bronze(spark, rows[:1])).first()
-    assert (one.language, one.sourcecountry, one.domain, one.tone) == ("english", "US", "cnn.com", 1.25)
+    assert (one.language, one.sourcecountry, one.domain, one.tone) == ("english", "US", "daily.test", 1.25)
 
 
 def test_bad_first_copy_removes_the_id(spark):
     rows = [dict(article_id="a", seendate="bad", ingest_seq=1),
-            dict(article_id="a", seendate="20241215T143052Z", ingest_seq=2)]
+            dict(article_id="a", seendate="20240907T061809Z", ingest_seq=2)]
     assert news.clean_articles(_bronze(spark, rows)).count() == 0
 
 
 def test_cleaning_is_idempotent(spark):
-    rows = [dict(article_id="a", query_label="t", seendate="20241215T143052Z", domain=" X.com ", tone="2",
+    rows = [dict(article_id="a", query_label="t", seendate="20240907T061809Z", domain=" X.com ", tone="2",
                  ingest_seq=1)]
     once = news.clean_articles(_bronze(spark, rows))
     twice = news.clean_articles(once)
     assert once.select(*twice.columns).collect() == twice.collect()
 
 
-def test_buckets_example(spark):
+def test_buckets_and_their_statistics(spark):
+    # Three articles from two domains before 07:15, none in the next bucket, one without tone after.
     rows = [
-        dict(article_id="1", query_label="q", seendate="20241215T140000Z", domain="a.com", tone="1.5", ingest_seq=1),
-        dict(article_id="2", query_label="q", seendate="20241215T140500Z", domain="a.com", tone="-0.5", ingest_seq=2),
-        dict(article_id="3", query_label="q", seendate="20241215T143000Z", domain="b.com", tone="2", ingest_seq=3),
-        dict(article_id="4", query_label="q", seendate="20241215T143500Z", domain="c.com", tone="-1", ingest_seq=4),
+        dict(article_id="1", query_label="q", seendate="20240907T070100Z", domain="x.test", tone="3", ingest_seq=1),
+        dict(article_id="2", query_label="q", seendate="20240907T070900Z", domain="y.test", tone="-3", ingest_seq=2),
+        dict(article_id="3", query_label="q", seendate="20240907T071459Z", domain="x.test", tone="6", ingest_seq=3),
+        dict(article_id="4", query_label="q", seendate="20240907T073000Z", domain="z.test", ingest_seq=4),
     ]
     g = news.gold_features(news.clean_articles(_bronze(spark, rows))).orderBy("ts").collect()
-    assert [r.ts.minute for r in g] == [0, 30]
-    assert [r.article_count for r in g] == [2, 2]
-    assert [r.unique_domains for r in g] == [1, 2]
-    assert [r.avg_tone for r in g] == [0.5, 0.5]
-    assert [round(r.tone_std, 6) for r in g] == [1.414214, 2.12132]
-    assert [r.news_shock for r in g] == [0.0, 0.0]
-
-
-def test_spike_shock_values(spark):
-    counts = [10, 12, 11, 50, 13, 11, 12, 10, 11, 12]
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "bucket long, article_count long")
-    got = [round(r.news_shock, 6) for r in news.add_news_shock(df).orderBy("bucket").collect()]
-    assert got == [0.0, 0.707107, 0.0, 1.498687, -0.446956, -0.534137, -0.499539, -1.161895, 0.0, 0.783349]
-    assert max(abs(x) for x in got) <= 1.5
+    assert [(r.ts.hour, r.ts.minute) for r in g] == [(7, 0), (7, 30)]
+    assert [r.article_count for r in g] == [3, 1]
+    assert [r.unique_domains for r in g] == [2, 1]
+    assert [r.avg_tone for r in g] == [2.0, None]
+    assert g[0].tone_std == pytest.approx(21 ** 0.5)
+
+
+def test_shock_is_the_z_score_of_the_last_four_counts(spark):
+    counts = [4, 8, 6, 30, 2, 2, 2, 2]
+    df = spark.createDataFrame(list(enumerate(counts)), "bucket long, article_count long")
+    got = [r.news_shock for r in news.add_news_shock(df).orderBy("bucket").collect()]
+    for i, value in enumerate(got):
+        window = counts[max(0, i - 3):i + 1]
+        spread = statistics.stdev(window) if len(window) > 1 else 0
+        assert value == pytest.approx((counts[i] - statistics.mean(window)) / spread if spread else 0.0)
 
 
 def test_flat_momentum_names_and_zero_change(spark):

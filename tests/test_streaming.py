@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tidemark.operators import news
+from tidemark.plans.news import SILVER_SCHEMA
+from tidemark.plans.streams import table_files
 from tidemark.sources.news import PAYLOAD_ORDER, bronze_from_pulls
 from tidemark.sources.tables import read_table
 from tidemark.streaming import news as sn
@@ -52,10 +54,38 @@ def test_gold_refresh_equals_batch_gold(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_copies_that_land_out_of_order_give_the_batch_gold(spark):
+    arts = read_table(spark, sf_dir("0.001"), "news_articles")
+    landing, out = (tempfile.mkdtemp(prefix="mixed-") for _ in range(2))
+    part = F.pmod(F.hash("run_id", "article_id"), F.lit(3))
+    _land(arts, landing, [part == 2, part == 0, part == 1])
+    sn.run_gold_refresh(spark, landing, out)
+    cols = ["ts", "article_count", "query_labels", "top_domains"]
+    got, want = spark.read.parquet(f"{out}/gold").select(cols), news.gold_features(news.clean_articles(arts)).select(cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark):
+    arts = read_table(spark, sf_dir("0.001"), "news_articles").limit(200)
+    out = tempfile.mkdtemp(prefix="replay-")
+    days = [sn.merge_articles(spark, arts, 0, out, ["ingest_seq"], SILVER_SCHEMA, ("dt",)) for _ in range(2)]
+    assert days[0] == days[1] and days[0]
+    silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out}/silver")
+    assert silver.count() == news.clean_articles(arts).count()
+
+
+def test_only_failed_responses_give_empty_silver(spark):
+    landing, out = (tempfile.mkdtemp(prefix="failed-") for _ in range(2))
+    _land(read_table(spark, sf_dir("0.01"), "news_pulls").where("http_status <> 200"), landing, [F.lit(True)])
+    sn.run_stream_ingest(spark, landing, out)
+    assert sn.stream_silver(spark, out).count() == 0
+    assert {r.status for r in spark.read.parquet(f"{out}/responses").select("status").distinct().collect()} == {"error"}
+
+
 def test_window_stream_matches_batch_on_closed_windows(spark):
     d = sf_dir("0.01")
     out = tempfile.mkdtemp(prefix="win-")
-    sn.run_window_stream(spark, d, out, pattern="news_pulls.parquet")
+    sn.run_window_stream(spark, table_files(d, "news_pulls"), out)
     got = spark.read.schema(sn.WINDOW_SCHEMA).parquet(f"{out}/windows")
     arts = sn.stream_articles(read_table(spark, d, "news_pulls")).dropDuplicates(["article_id"])
     feats = news.window_features(arts.withColumns({"query_label": F.lit(""), "ingest_seq": F.lit(0)}))

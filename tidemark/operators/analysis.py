@@ -117,75 +117,44 @@ def tone_by_topic(arts: DataFrame) -> DataFrame:
                 F.stddev_samp("tone_value").alias("std")))
 
 
-def topic_labels(arts: DataFrame) -> list[str]:
-    """Distinct topic labels (a small dimension: one per configured topic)."""
-    rows = (arts.where(F.col("time").isNotNull() & F.col("query_label").isNotNull())
-            .select("query_label").distinct().orderBy("query_label").collect())
-    return [r[0] for r in rows]
-
-
-def topic_daily_wide(arts: DataFrame, topics: list[str]) -> DataFrame:
-    """One row per observed date, one zero-filled count column per topic."""
+def topic_daily_counts(arts: DataFrame) -> DataFrame:
+    """Articles per UTC date and topic label, where there are any."""
     t = arts.where(F.col("time").isNotNull() & F.col("query_label").isNotNull())
-    wide = t.groupBy(F.to_date("time").alias("date")).pivot("query_label", topics).count()
-    return wide.fillna(0, subset=topics)
+    return t.groupBy(F.to_date("time").alias("date"), F.col("query_label").alias("topic")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def topic_daily_pivot(arts: DataFrame) -> DataFrame:
     """Date x topic counts over observed dates and seen topics, 0 where none."""
-    topics = topic_labels(arts)
-    if not topics:
-        return arts.sparkSession.createDataFrame([], "date date, topic string, n bigint")
-    wide = topic_daily_wide(arts, topics)
-    pairs = F.array(*[F.struct(F.lit(t).alias("topic"), F.col(f"`{t}`").cast("long").alias("n")) for t in topics])
-    return wide.select("date", F.explode(pairs).alias("p")).select("date", "p.topic", "p.n")
+    counts = topic_daily_counts(arts)
+    grid = counts.select("date").distinct().crossJoin(counts.select("topic").distinct())
+    return grid.join(counts, ["date", "topic"], "left").select("date", "topic", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def topic_correlation(arts: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered topic pair's daily count series.
 
-    One pass over the date x topic grid sums the counts and the products of
-    each unordered pair; the correlation follows from those sums as
-    (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)). Counts are
-    integers, so every sum and the numerator are exact (decimal) and only
-    the final division rounds. NULL when either series is constant; no rows
-    with fewer than two topics.
+    Days without articles add nothing to a sum, so only counts above zero are
+    joined by date. The correlation is
+    (n*Sxy - Sx*Sy) / sqrt((n*Sxx - Sx^2) * (n*Syy - Sy^2)) over all n observed
+    dates. Counts are integers, so every sum and the numerator are exact
+    (decimal) and only the final division rounds. NULL when either series is
+    constant; no rows with fewer than two topics.
     """
-    topics = topic_labels(arts)
-    spark = arts.sparkSession
-    if len(topics) < 2:
-        return spark.createDataFrame([], "topic_a string, topic_b string, corr double")
-    wide = topic_daily_wide(arts, topics)
-    x = {t: F.col(f"`{t}`").cast("long") for t in topics}
-    idx = {t: i for i, t in enumerate(topics)}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[t]).alias(f"s{idx[t]}") for t in topics]
-    aggs += [F.sum(x[a] * x[b]).alias(f"p{idx[a]}_{idx[b]}")
-             for a in topics for b in topics if idx[a] <= idx[b]]
-    sums = wide.agg(*aggs)
-
-    # The one-row sums become long rows (s<t> -> [t], p<a>_<b> -> [a, b]),
-    # so the final arithmetic is a few small expressions over topics^2 rows.
     dec = "decimal(38,0)"
-    long = sums.unpivot(["n"], [c for c in sums.columns if c != "n"], "name", "v").select(
-        F.col("n").cast(dec).alias("n"), F.split(F.substring("name", 2, 64), "_").alias("k"),
-        F.col("v").cast(dec).alias("v"))
-    totals = long.where(F.size("k") == 1).select(F.col("k")[0].cast("int").alias("t"), F.col("v").alias("s"))
-    prods = long.where(F.size("k") == 2).select(
-        "n", F.col("k")[0].cast("int").alias("a"), F.col("k")[1].cast("int").alias("b"), F.col("v").alias("p"))
-    spread = prods.where(F.col("a") == F.col("b")).join(totals, F.col("a") == F.col("t")).select(
-        "t", "s", (F.col("n") * F.col("p") - F.col("s") * F.col("s")).alias("var"))
-    ordered = prods.unionByName(prods.where(F.col("a") != F.col("b")).select(
-        "n", F.col("b").alias("a"), F.col("a").alias("b"), "p"))
-    names = spark.createDataFrame(list(enumerate(topics)), "t int, topic string")
-    side = {k: spread.join(names, "t").select(F.col("t").alias(k), F.col("topic").alias(f"topic_{k}"),
-                                              F.col("s").alias(f"s_{k}"), F.col("var").alias(f"var_{k}"))
-            for k in ("a", "b")}
-    j = ordered.join(side["a"], "a").join(side["b"], "b")
-    num = F.col("n") * F.col("p") - F.col("s_a") * F.col("s_b")
-    corr = F.when((F.col("var_a") > 0) & (F.col("var_b") > 0), num.cast("double")
-                  / (F.sqrt(F.col("var_a").cast("double")) * F.sqrt(F.col("var_b").cast("double"))))
-    return j.select("topic_a", "topic_b", corr.alias("corr"))
+    counts = topic_daily_counts(arts).withColumn("n", F.col("n").cast(dec))
+    days = counts.agg(F.count_distinct("date").cast(dec).alias("days"), F.count_distinct("topic").alias("topics"))
+    days = days.where(F.col("topics") > 1)
+    x, y = counts.select("date", F.col("topic").alias("topic_a"), F.col("n").alias("x")), counts.select(
+        "date", F.col("topic").alias("topic_b"), F.col("n").alias("y"))
+    products = x.join(y, "date").groupBy("topic_a", "topic_b").agg(F.sum(F.col("x") * F.col("y")).cast(dec).alias("xy"))
+    sums = counts.groupBy("topic").agg(F.sum("n").cast(dec).alias("s"), F.sum(F.col("n") * F.col("n")).cast(dec).alias("ss")).crossJoin(days)
+    spread = (F.col("days") * F.col("ss") - F.col("s") * F.col("s")).cast("double")
+    a, b = (sums.select(F.col("topic").alias(f"topic_{k}"), F.col("s").alias(f"s_{k}"), spread.alias(f"var_{k}"), F.col("days").alias(f"days_{k}"))
+            for k in ("a", "b"))
+    pairs = a.crossJoin(b.drop("days_b")).join(products, ["topic_a", "topic_b"], "left")
+    top = F.col("days_a") * F.coalesce("xy", F.lit(0).cast(dec)) - F.col("s_a") * F.col("s_b")
+    corr = F.when((F.col("var_a") > 0) & (F.col("var_b") > 0), top.cast("double") / (F.sqrt("var_a") * F.sqrt("var_b")))
+    return pairs.select("topic_a", "topic_b", corr.alias("corr"))
 
 
 def hourly_counts(arts: DataFrame, window_hours: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ from tidemark.operators.dedup import first_per_key
 from tidemark.session import shared_dir
 
 
-def reachable_categories(categories: DataFrame, root: int = 22, max_levels: int = 10_000) -> DataFrame:
+def reachable_categories(categories: DataFrame, root: int = 22) -> DataFrame:
     """Categories reachable from ``root`` by parent-to-child edges, with depth.
 
     A breadth-first walk: each level joins the frontier to the edges and
@@ -29,7 +29,7 @@ def reachable_categories(categories: DataFrame, root: int = 22, max_levels: int
     frontier = spark.createDataFrame([(int(root), 0)], "category_id bigint, depth bigint")
     levels = [frontier]
     level = 0
-    while level < max_levels:
+    while True:
         level += 1
         # Everything found so far is a flat union of checkpointed levels.
         seen = reduce(DataFrame.unionByName, levels).select("category_id")

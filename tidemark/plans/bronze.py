@@ -139,6 +139,11 @@ def _as_date(v) -> date:
     return v if isinstance(v, date) else datetime.strptime(str(v)[:10], "%Y-%m-%d").date()
 
 
+def _utc(naive: datetime) -> F.Column:
+    """A UTC time as a literal that no time zone setting shifts."""
+    return F.timestamp_seconds(F.lit(int((naive - datetime(1970, 1, 1)).total_seconds())))
+
+
 def backfill_range(bronze: DataFrame, start, end, batch_hours: int | None = None) -> DataFrame:
     """Silver rows of hits seen in a closed range, with their slice number.
 
@@ -157,7 +162,7 @@ def backfill_range(bronze: DataFrame, start, end, batch_hours: int | None = None
     lo, hi = s.strftime("%Y%m%dT%H%M%SZ"), e.strftime("%Y%m%dT%H%M%SZ")
     ts = compact_utc_time(F.col("seendate"))
     rows = bronze.where((F.col("seendate") >= lo) & (F.col("seendate") < hi))
-    rows = rows.where((ts >= F.lit(s)) & (ts < F.lit(e)))
+    rows = rows.where((ts >= _utc(s)) & (ts < _utc(e)))
     silver = news.clean_articles(rows)
     start_s = int((s - datetime(1970, 1, 1)).total_seconds())
     slice_no = F.floor((F.unix_seconds("ts_utc") - F.lit(start_s)) / F.lit(step * 3600)).cast("long")
@@ -184,7 +189,7 @@ def news_backfill_job(spark: SparkSession, data_dir: str, start: str = "2024-09-
     s = datetime.combine(_as_date(start), datetime.min.time())
     e = datetime.combine(_as_date(end), datetime.min.time()) + (timedelta(days=1) if batch_hours is None else timedelta())
     ts = compact_utc_time(F.col("seendate"))
-    in_range = bronze.where((ts >= F.lit(s)) & (ts < F.lit(e)))
+    in_range = bronze.where((ts >= _utc(s)) & (ts < _utc(e)))
     backfill_audit(in_range, start, end, batch_hours).coalesce(1).write.mode("overwrite").json(f"{out}/audit")
     schema = schemas.T.StructType(SILVER_WITH_SLICE)
     return spark.read.schema(schema).parquet(f"{out}/silver").select(*BACKFILL_COLUMNS)
@@ -209,10 +214,11 @@ def ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "ordered_export")
     arts = news.clean_articles(_articles(spark, data_dir)).select(
         "article_id", "ts_utc", "query_label", "title", "domain", "ingest_seq")
-    write_csv(arts.orderBy(F.desc("ts_utc"), F.asc("ingest_seq")), f"{out}/articles")
+    newest_first = [F.desc("ts_utc"), F.asc("ingest_seq")]
+    write_csv(arts.orderBy(*newest_first), f"{out}/articles")
     bars = price_bars(spark, data_dir)
     write_csv(bars.orderBy("ticker", "bar_time", "file_name", "line_no"), f"{out}/bars")
     obs = observations(spark, data_dir)
     write_csv(obs.orderBy("date", "series_id", "realtime_start"), f"{out}/observations")
-    back = read_csv(spark, f"{out}/articles", arts.schema)
-    return back
+    # Files are read back in no set order, so the rows are sorted again.
+    return read_csv(spark, f"{out}/articles", arts.schema).orderBy(*newest_first)

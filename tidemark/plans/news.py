@@ -214,23 +214,28 @@ def run_news_ingest(spark: SparkSession, pulls: DataFrame, out_dir: str, minutes
     """Landed responses to bronze, silver and gold; returns (gold, manifest).
 
     Bronze is written per run and topic and read back, which cuts the
-    lineage before the shuffles of cleaning. New article ids are appended to
+    lineage before the shuffles of cleaning. Runs that earlier calls wrote
+    stay, and so does the status of each of their responses. New article ids are appended to
     silver by day and hour (ids already there are left alone), and gold is
     rebuilt from all of silver. When no article is found the run stops
     after bronze and writes no silver or gold.
     """
     configure(spark)
-    statuses = parse_pulls(pulls).groupBy("status").count()
-    status_counts = {r["status"]: r["count"] for r in statuses.collect()}
+    responses_path = f"{out_dir}/responses"
+    runs = pulls.select("run_id").distinct()
+    statuses = parse_pulls(pulls).select("request_no", "http_status", "status", "run_id")
+    write_parquet(statuses, responses_path, ["run_id"], dynamic=True)
+    statuses = spark.read.schema(statuses.schema).parquet(responses_path).join(runs, "run_id", "left_semi")
+    counts = {f"responses_{r['status']}": r["count"] for r in statuses.groupBy("status").count().collect()}
     bronze = bronze_from_pulls(pulls)
     bronze_schema = bronze.schema
     bronze_path = f"{out_dir}/bronze"
-    write_parquet(spread_by_partition(bronze, ["run_id", "query_label"]), bronze_path, ["run_id", "query_label"])
-    bronze = spark.read.schema(bronze_schema).parquet(bronze_path)
+    write_parquet(spread_by_partition(bronze, ["run_id", "query_label"]), bronze_path, ["run_id", "query_label"], dynamic=True)
+    bronze = spark.read.schema(bronze_schema).parquet(bronze_path).join(runs, "run_id", "left_semi")
     stages = {"bronze": "success"}
-    has_rows = bool(bronze.limit(1).count())
+    counts["rows_bronze"] = bronze.count()
     gold = None
-    if not has_rows:
+    if not counts["rows_bronze"]:
         stages.update(bronze="empty", silver="skipped", gold="skipped")
     else:
         silver_path = f"{out_dir}/silver"
@@ -241,12 +246,14 @@ def run_news_ingest(spark: SparkSession, pulls: DataFrame, out_dir: str, minutes
         fresh = fresh.withColumn("ingest_seq", F.lit(None).cast("long"))
         write_silver(fresh.select(*news.SILVER_COLUMNS, *PAYLOAD_ORDER), silver_path, replace_touched=False)
         stages["silver"] = "success"
+        counts["rows_silver"] = read_silver(spark, silver_path).count()
         if compute_gold:
             silver = spark.read.schema(PAYLOAD_SILVER_SCHEMA).parquet(silver_path)
             gold = build_gold(spark, silver, out_dir, minutes, PAYLOAD_ORDER)
             stages["gold"] = "success"
+            counts["rows_gold"] = gold.count()
     manifest = spark.createDataFrame(
-        [(k, v) for k, v in stages.items()] + [(f"responses_{k}", str(v)) for k, v in sorted(status_counts.items())],
+        [(k, v) for k, v in stages.items()] + [(k, str(v)) for k, v in sorted(counts.items())],
         "item string, value string",
     )
     manifest.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest")

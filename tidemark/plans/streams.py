@@ -1,8 +1,8 @@
 """Stream queries over a table folder: each runs its stream to completion.
 
-The table folder is the stream's input, filtered to the table's own files;
-the stream state,
-outputs and checkpoints live under a fresh folder of the shared folder.
+The table's files are the stream's input, whether it is one file or a folder of
+them; the stream state, outputs and checkpoints live under a fresh folder of the
+shared folder.
 """
 
 from __future__ import annotations
@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import new_output_dir
+from tidemark.sources.tables import table_path
 from tidemark.streaming import news as sn
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream takes a single file only by one, and a folder either way."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_news_ingest")
-    sn.run_stream_ingest(spark, data_dir, out, pattern="news_pulls.parquet")
+    sn.run_stream_ingest(spark, table_files(data_dir, "news_pulls"), out)
     return sn.stream_silver(spark, out)
 
 
 def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_window_features")
-    sn.run_window_stream(spark, data_dir, out, pattern="news_pulls.parquet")
+    sn.run_window_stream(spark, table_files(data_dir, "news_pulls"), out)
     return spark.read.schema(sn.WINDOW_SCHEMA).parquet(f"{out}/windows")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_gold_refresh")
-    sn.run_gold_refresh(spark, data_dir, out, pattern="news_articles.parquet")
+    sn.run_gold_refresh(spark, table_files(data_dir, "news_articles"), out)
     g = spark.read.parquet(f"{out}/gold")
     return g.select("ts", "article_count", "unique_domains", "english_ratio", "avg_tone", "tone_std", "top_domains",
                     "query_labels", "news_shock").withColumn("article_count", F.col("article_count").cast("long"))

@@ -1,13 +1,10 @@
 """Price exports landed as CSV text lines (file name, line number, text).
 
 A file may repeat its header in mid-file, start with comments, or carry
-three header rows. Lines are parsed positionally with ``from_csv``; each
-data line is then matched to the header line that precedes it in its file.
-Headers are few (a handful per file), so they are gathered into a table of
-``[line_no, next_header)`` ranges and joined to the lines. When that table
-is small it is broadcast, so a file holding most of the rows is never sent
-to one task; otherwise the range join is shuffled on the file name. The
-header table is stored once, so the size check and the join share it.
+three header rows. Each data line belongs to the header line that precedes it
+in its file. Files are cut into blocks of lines: a window finds the header
+within the block, and the last header of each block is carried to the next
+ones, so a file with most of the rows still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -18,26 +15,26 @@ from pyspark.sql import functions as F
 from tidemark.functions import strip_ws
 from tidemark.operators.joins import broadcast_if_small
 
-MAX_CELLS = 16
-_CELL_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_CELLS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
+# A cell after its comma: quoted, with "" for a quote inside, or plain.
+_CELL = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?'
+BLOCK_LINES = 50_000
 
 RECORD_FIELDS = ["date", "ticker", "series_label", "open", "high", "low", "close", "adj_close", "volume", "value"]
 
-# Headers in a broadcast side: far below any executor's memory even at many
-# thousands of files, and measured before it is chosen.
-BROADCAST_HEADER_LIMIT = 2_000_000
+# Files with three header rows in a broadcast side, measured before it is chosen.
+BROADCAST_HEADER_LIMIT = 100_000
 
 
 def with_cells(df: DataFrame, line_col: str = "line", out: str = "cells") -> DataFrame:
-    """Add the CSV cells of ``line_col`` (double-quote quoting), each stripped.
+    """Add all CSV cells of ``line_col`` (double-quote quoting), each stripped."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), F.col(line_col)), F.lit(_CELL), F.lit(1))
 
-    The line is parsed once in its own projection; the optimizer keeps the
-    parse from being repeated for every cell taken out of it.
-    """
-    parsed = df.withColumn("_csv", F.from_csv(F.col(line_col), _CELL_SCHEMA, _CSV_OPTIONS))
-    cells = F.array(*[strip_ws(F.coalesce(F.col("_csv")[f"c{i}"], F.lit(""))) for i in range(MAX_CELLS)])
-    return parsed.withColumn(out, cells).drop("_csv")
+    def plain(cell: F.Column) -> F.Column:
+        inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+        return strip_ws(F.when(cell.startswith('"'), inner).otherwise(cell))
+
+    return df.withColumn(out, F.transform(cells, plain))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -49,31 +46,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     })
 
 
-def header_ranges(parsed: DataFrame) -> DataFrame:
-    """One row per header line: its names and the line range it governs."""
-    heads = parsed.where(F.col("is_header")).select(
-        "file_name", F.col("line_no").alias("h_from"),
-        F.transform(F.col("cells"), lambda c: F.lower(c)).alias("names"),
-    )
-    w = Window.partitionBy("file_name").orderBy("h_from")
-    return heads.withColumn("h_to", F.lead("h_from").over(w))
-
-
-def attach_headers(parsed: DataFrame, heads: DataFrame) -> DataFrame:
+def attach_headers(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each data line with the names of the header that precedes it.
 
-    Lines before a file's first header, header lines and blank lines are
-    dropped (an inner join with ``h_from < line_no < h_to``).
+    Lines before a file's first header, header lines and blank lines are dropped.
     """
-    data = parsed.where(~F.col("is_header") & ~F.col("blank"))
-    side = broadcast_if_small(heads.withColumnRenamed("file_name", "h_file"), BROADCAST_HEADER_LIMIT,
-                              materialize=True)
-    cond = (
-        (F.col("file_name") == F.col("h_file"))
-        & (F.col("line_no") > F.col("h_from"))
-        & (F.col("h_to").isNull() | (F.col("line_no") < F.col("h_to")))
-    )
-    return data.join(side, cond, "inner").select("file_name", "line_no", "line", "cells", "names")
+    names = F.when(F.col("is_header"), F.transform("cells", lambda c: F.lower(c)))
+    p = parsed.withColumns({"names": names, "block": F.floor(F.col("line_no") / block_lines)})
+    blocks = p.groupBy("file_name", "block").agg(
+        F.max_by("names", F.when(F.col("is_header"), F.col("line_no"))).alias("last_names"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("file_name", "block", F.last("last_names", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    p = p.withColumn("names", F.last("names", ignorenulls=True).over(so_far)).join(carried, ["file_name", "block"])
+    p = p.withColumn("names", F.coalesce("names", "carried")).where(~F.col("is_header") & ~F.col("blank") & F.col("names").isNotNull())
+    return p.select("file_name", "line_no", "line", "cells", "names")
 
 
 def named_cell(name: str) -> F.Column:
@@ -88,10 +75,7 @@ def header_records(lines: DataFrame) -> DataFrame:
     Output keeps ``names`` (the header) and the stripped ``cells`` for
     callers that classify records or inspect raw cells.
     """
-    parsed = parse_lines(lines)
-    # Only lines that could start with a 'date' cell are parsed for headers.
-    maybe = lines.where(F.col("line").rlike(r'^[\s"]*[Dd][Aa][Tt][Ee]'))
-    joined = attach_headers(parsed, header_ranges(parse_lines(maybe)))
+    joined = attach_headers(parse_lines(lines))
     return joined.select("file_name", "line_no", "names", "cells", *[named_cell(c).alias(c) for c in RECORD_FIELDS])
 
 
@@ -105,21 +89,26 @@ def three_row_records(lines: DataFrame) -> DataFrame:
 
     Line 1 names the fields after the first cell, line 2 gives the ticker
     of each field and line 3 is the date header. Each later non-blank line
-    yields one record: the first cell is the date, the rest the fields.
+    yields a record for each ticker: the first cell is the date, the rest the
+    fields. A field without a ticker belongs to the file's first one.
     """
     firsts = with_cells(lines.where((F.col("line_no") == 1) & F.col("line").startswith("Price,"))).select(
         "file_name", F.transform(F.col("cells"), snake).alias("fields"))
     tickers = with_cells(lines.where(F.col("line_no") == 2), out="tk").select("file_name", "tk")
-    meta = firsts.join(tickers, "file_name").select(
-        "file_name", "fields",
-        F.try_element_at(F.filter(F.slice(F.col("tk"), 2, MAX_CELLS), lambda c: c != ""), F.lit(1)).alias("ticker"))
-    side = broadcast_if_small(meta, BROADCAST_HEADER_LIMIT, materialize=True)
+    given = F.array_distinct(F.filter(F.expr("slice(tk, 2, greatest(size(tk) - 1, 0))"), lambda c: c != ""))
+    meta = firsts.join(tickers, "file_name").withColumn("given", given)
+    meta = meta.withColumn("first", F.try_element_at("given", F.lit(1))).select(
+        "file_name", "fields", F.explode_outer("given").alias("ticker"),
+        F.transform("fields", lambda name, i: F.coalesce(F.nullif(F.get("tk", i), F.lit("")), F.col("first"), F.lit(""))).alias("owners"))
+    owned = F.zip_with("fields", "owners", lambda name, owner: F.when(owner == F.coalesce("ticker", F.lit("")), name).otherwise(""))
+    side = broadcast_if_small(meta.withColumn("own", owned).drop("owners"), BROADCAST_HEADER_LIMIT, materialize=True)
     body = lines.where((F.col("line_no") > 3) & (strip_ws(F.col("line")) != ""))
     j = with_cells(body.join(side, "file_name"))
 
     def field(name: str) -> F.Column:
-        pos = F.array_position(F.col("fields"), F.lit(name))
-        return F.when(pos > 1, F.coalesce(F.try_element_at(F.col("cells"), pos.cast("int")), F.lit("")))
+        pos = F.array_position(F.col("own"), F.lit(name))
+        cell = F.coalesce(F.try_element_at(F.col("cells"), pos.cast("int")), F.lit(""))
+        return F.when(pos > 1, cell)
 
     return j.select(
         "file_name", "line_no",

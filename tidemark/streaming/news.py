@@ -2,15 +2,14 @@
 
 Each stream reads landed files with an explicit schema and keeps its
 progress in a checkpoint folder, so a stopped query resumes where it left
-off. Writes inside ``foreachBatch`` are idempotent: silver appends only
-ids absent from silver and from the table of ids already decided, so a
-replayed batch adds nothing.
+off. Inside ``foreachBatch`` every write replaces whole partitions that the
+batch determines: its own hits, and the days those hits were seen on. All copies
+of an article are seen on one day, so its first copy is chosen among that day's
+hits, in whatever order they land, and a replayed batch gives the same tables.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from tidemark import schemas
 from tidemark.functions import compact_utc_time, finite_number, md5_id, strip_ws, two_digit_hour, ymd
 from tidemark.operators import news
 from tidemark.session import configure, exists
-from tidemark.sources.news import PAYLOAD_ORDER, bronze_from_pulls
+from tidemark.sources.news import PAYLOAD_ORDER, bronze_from_pulls, parse_pulls
 from tidemark.sinks.files import spread_by_partition, write_parquet
 
 STREAM_SILVER = ["article_id", "query_label", "url", "title", "domain", "language", "sourcecountry", "tone",
@@ -31,7 +30,6 @@ def _silver_schema(extra: list[tuple[str, object]]):
 
 
 PULL_SILVER_SCHEMA = _silver_schema([("run_id", schemas.S), ("request_no", schemas.L), ("pos", schemas.L)])
-SEEN_SCHEMA = schemas._struct(("article_id", schemas.S))
 
 
 def _source(spark: SparkSession, schema, landing: str, files_per_batch: int, pattern: str | None) -> DataFrame:
@@ -41,43 +39,30 @@ def _source(spark: SparkSession, schema, landing: str, files_per_batch: int, pat
     return r.parquet(landing)
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else None
-
-
-def append_new_articles(spark: SparkSession, bronze: DataFrame, out_dir: str, order: list[str],
-                        silver_schema, partition_by: tuple[str, ...] = ("dt", "hour")) -> list[str]:
-    """Merge one batch of bronze rows into silver under ``out_dir``.
-
-    The batch's first copy per id (by ``order``) is kept when the id is in
-    neither silver nor the decided-ids table; rows without time are only
-    recorded as decided, which keeps a bad first copy from being replaced
-    by a later one. Returns the days (``dt``) that received rows.
+def merge_articles(spark: SparkSession, bronze: DataFrame, epoch: int, out_dir: str, order: list[str],
+                   silver_schema, partition_by: tuple[str, ...] = ("dt", "hour")) -> list[str]:
+    """Merge one batch of bronze rows into silver under ``out_dir``; returns the days (``dt``) it touched.
 
-    The batch's new rows are staged to the output folder before silver is
-    touched, so nothing downstream recomputes them against the updated
-    silver. Silver is appended to folders by ``partition_by``.
+    The batch's first copy of each article is kept with the hits of its day.
+    Silver of the touched days is then chosen again from all their hits, by
+    ``order``. Rows without a time never reach silver: their article has none.
     """
-    silver_path, seen_path = f"{out_dir}/silver", f"{out_dir}/decided_ids"
-    firsts = news.dedup_first(bronze, order)
-    known = None
-    for path, schema in ((silver_path, silver_schema), (seen_path, SEEN_SCHEMA)):
-        t = _read(spark, path, schema)
-        if t is not None:
-            known = t.select("article_id") if known is None else known.unionByName(t.select("article_id"))
-    if known is not None:
-        firsts = firsts.join(known.distinct(), "article_id", "left_anti")
-    stage = f"{out_dir}/_staging/{uuid.uuid4().hex}"
-    firsts.write.parquet(f"{stage}/firsts")
-    firsts = spark.read.schema(firsts.schema).parquet(f"{stage}/firsts")
-    seq = F.col("ingest_seq") if "ingest_seq" in firsts.columns else F.lit(None).cast("long")
-    fresh = news.clean_articles(firsts, order).withColumn("ingest_seq", seq)
-    fresh = fresh.select(*[f.name for f in silver_schema.fields])
-    days = sorted(r["dt"] for r in fresh.select("dt").distinct().collect())
+    hits_path, silver_path = f"{out_dir}/hits", f"{out_dir}/silver"
+    firsts = news.dedup_first(bronze.drop("dt", "hour", "seendate_parsed"), order)
+    firsts = firsts.withColumn("seen_day", ymd(compact_utc_time(F.col("seendate")))).where(F.col("seen_day").isNotNull())
+    firsts = firsts.withColumn("epoch", F.lit(epoch).cast("long"))
+    cols = ["seen_day", "epoch"]
+    schema = firsts.schema
+    # One folder for each day and batch: a replay writes the same ones again.
+    write_parquet(spread_by_partition(firsts, cols), hits_path, cols, mode="overwrite", dynamic=True)
+    hits = spark.read.schema(schema).parquet(hits_path)
+    days = sorted(r["seen_day"] for r in hits.where(F.col("epoch") == epoch).select("seen_day").distinct().collect())
     if days:
+        seq = F.col("ingest_seq") if "ingest_seq" in hits.columns else F.lit(None).cast("long")
+        touched = news.clean_articles(hits.where(F.col("seen_day").isin(days)), order).withColumn("ingest_seq", seq)
         cols = list(partition_by)
-        write_parquet(spread_by_partition(fresh, cols), silver_path, cols, mode="append")
-    firsts.select("article_id").write.mode("append").parquet(seen_path)
+        write_parquet(spread_by_partition(touched.select(*[f.name for f in silver_schema.fields]), cols), silver_path, cols,
+                      mode="overwrite", dynamic=True)
     return days
 
 
@@ -85,18 +70,18 @@ def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per
                       pattern: str | None = None) -> None:
     """Landed pull responses to silver, one micro-batch per landed file.
 
-    Responses are flattened and cleaned as in the batch ingest; within a
-    batch the first copy of an article is taken in (run, request, position)
-    order. Runs until the landed input is consumed (``availableNow``).
+    Responses are flattened and cleaned as in the batch ingest; the first copy
+    of an article is taken in (run, request, position) order over all batches.
+    The status of each response is kept in ``responses``. Runs until the landed
+    input is consumed (``availableNow``).
     """
     configure(spark)
     stream = _source(spark, schemas.NEWS_PULLS, landing, files_per_batch, pattern)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        bronze = bronze_from_pulls(df)
-        append_new_articles(df.sparkSession, bronze, out_dir, PAYLOAD_ORDER, PULL_SILVER_SCHEMA)
-        statuses = df.dropDuplicates(["run_id", "request_no"]).select("run_id", "request_no", "http_status")
-        statuses.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(f"{out_dir}/responses")
+        merge_articles(df.sparkSession, bronze_from_pulls(df), epoch, out_dir, PAYLOAD_ORDER, PULL_SILVER_SCHEMA)
+        statuses = parse_pulls(df).select("run_id", "request_no", "http_status", "status").withColumn("epoch", F.lit(epoch))
+        write_parquet(statuses, f"{out_dir}/responses", ["epoch"], mode="overwrite", dynamic=True)
 
     q = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoint/ingest")
          .trigger(availableNow=True).start())
@@ -104,7 +89,10 @@ def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per
 
 
 def stream_silver(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(PULL_SILVER_SCHEMA).parquet(f"{out_dir}/silver").select(*STREAM_SILVER)
+    """Silver as the ingest stream keeps it; no rows if no response held an article with a time."""
+    path = f"{out_dir}/silver"
+    silver = spark.read.schema(PULL_SILVER_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], PULL_SILVER_SCHEMA)
+    return silver.select(*STREAM_SILVER)
 
 
 # ---------------------------------------------------------------- windows
@@ -115,7 +103,7 @@ WINDOW_COLUMNS = ["window_start", "article_count", "unique_domains", "unique_cou
 
 def stream_articles(pulls: DataFrame) -> DataFrame:
     """Clean article rows of a pull stream (row-wise steps only)."""
-    b = bronze_from_pulls(pulls)
+    b = bronze_from_pulls(pulls, repeated=True)  # the articles are deduplicated within the watermark instead
     return b.select(
         md5_id(F.col("url"), F.col("seendate")).alias("article_id"),
         F.lower(strip_ws(F.col("domain"))).alias("domain"),
@@ -197,7 +185,7 @@ def run_gold_refresh(spark: SparkSession, landing: str, out_dir: str, files_per_
     def batch(df: DataFrame, epoch: int) -> None:
         s = df.sparkSession
         # The refresh re-reads whole touched days, so its silver is kept by day.
-        days = append_new_articles(s, df, out_dir, ["ingest_seq"], SILVER_SCHEMA, partition_by=("dt",))
+        days = merge_articles(s, df, epoch, out_dir, ["ingest_seq"], SILVER_SCHEMA, partition_by=("dt",))
         if days:
             refresh_buckets(s, out_dir, days)
             rebuild_gold(s, out_dir)
