@@ -86,7 +86,3 @@ TABLES: dict[str, T.StructType] = {
     "macro_series": MACRO_SERIES,
     "macro_observations": MACRO_OBSERVATIONS,
 }
-
-# Columns of a clean price record, in output order.
-PRICE_FIELDS = ["date", "ticker", "series_label", "open", "high", "low", "close", "adj_close", "volume", "value"]
-PRICE_NUMBERS = ["open", "high", "low", "close", "adj_close", "volume", "value"]

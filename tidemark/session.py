@@ -40,31 +40,9 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths work with ``os`` helpers."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its filesystem (local or Hadoop)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Files directly or recursively under ``path`` ending in ``suffix``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    if not fs.exists(jpath):
-        return out
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        if name.endswith(suffix) and "/_" not in name and "/." not in name:
-            out.append(name)
-    return sorted(out)
-

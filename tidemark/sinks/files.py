@@ -81,8 +81,3 @@ def spread_by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
     the values first.
     """
     return df.hint("rebalance", *cols)
-
-
-def schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
-    by_name = {f.name: f for f in df.schema.fields}
-    return T.StructType([by_name[c] for c in columns])
