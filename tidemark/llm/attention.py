@@ -7,6 +7,8 @@ gives the log-probabilities of all classes.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 WIDTH = 24
@@ -20,18 +22,24 @@ def new_model(n_classes: int, window: int, seed: int = 5) -> dict[str, np.ndarra
     return {k: (draw.normal(0, 0.2, s) if k != "bias" else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
 
 
+@cache
+def _no_look_ahead(n: int) -> np.ndarray:
+    return np.triu(np.full((n, n), -1e9, np.float32), 1)
+
+
 def _forward(model: dict[str, np.ndarray], before: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Hidden states [row, position, WIDTH] for rows of classes ``before`` each position, and the steps to them."""
     n = before.shape[1]
     x = model["token"][before] + model["place"][:n]
-    q, k, v = x @ model["query"], x @ model["key"], x @ model["value"]
+    flat = x.reshape(-1, WIDTH)  # one large product instead of one for each row
+    q, k, v = ((flat @ model[name]).reshape(x.shape) for name in ("query", "key", "value"))
     weight = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5)
-    weight += np.triu(np.full((n, n), -1e9, np.float32), 1)  # no look ahead
+    weight += _no_look_ahead(n)
     weight -= weight.max(2, keepdims=True)
     np.exp(weight, out=weight)
     weight /= weight.sum(2, keepdims=True)
     seen = weight @ v
-    return x + seen @ model["mix"], {"x": x, "q": q, "k": k, "v": v, "weight": weight, "seen": seen}
+    return x + (seen.reshape(-1, WIDTH) @ model["mix"]).reshape(x.shape), {"x": x, "q": q, "k": k, "v": v, "weight": weight, "seen": seen}
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -45,7 +53,9 @@ def log_probabilities(model: dict[str, np.ndarray], before: np.ndarray, classes:
     scores = hidden @ model["out"] + model["bias"]
     own = scores[np.arange(len(scores)), classes[wanted]]
     top = scores.max(1)
-    return own - top - np.log(np.exp(scores - top[:, None]).sum(1))
+    scores -= top[:, None]
+    np.exp(scores, out=scores)
+    return own - top - np.log(scores.sum(1))
 
 
 def gradients(model: dict[str, np.ndarray], before: np.ndarray, classes: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
