@@ -200,7 +200,7 @@ def _joined(values: list | None, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values or []), kind)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20, shard_bytes: int = 4 << 20,
+def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20, shard_bytes: int = 2 << 20,
                    memory: int = 64 << 20, with_text: bool = False) -> DataFrame:
     """Remove from the documents (doc_id, text) what documents with smaller doc_ids hold too.
 
