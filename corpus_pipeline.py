@@ -49,7 +49,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """
     left = repeats.remove_repeats(docs.select("doc_id", "text"), with_text=True).where(F.col("n_removed") > 0)
     left = left.select("doc_id", F.col("text").alias("_left")).dropDuplicates(["doc_id"])
-    new = docs.join(left, "doc_id", "left")
+    new = docs.join(left.hint("merge"), "doc_id", "left")  # texts are no side to broadcast
     new = new.where(F.col("_left").isNull() | F.col("_left").rlike(r"\p{L}"))
     changed = {"text": F.coalesce("_left", "text")}
     if "n_chars" in docs.columns:

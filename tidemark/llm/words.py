@@ -7,13 +7,14 @@ its bytes, read off running sums, so no word ever becomes a Python string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+KEPT_POWERS = (1 << 21) + 1
 
 BYTES = np.arange(256, dtype=np.uint8)
 ASCII_LOWER = np.where((BYTES >= ord("A")) & (BYTES <= ord("Z")), BYTES + 32, BYTES).astype(np.uint8)
@@ -56,13 +57,21 @@ def byte_slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+    if n > KEPT_POWERS:  # long tables would stay in a worker's memory
+        return _power_table(n)
+    up, down = _kept_powers()
+    return up[:n], down[:n]
+
+
+def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+    up, down = (np.full(n, base, np.uint64) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _power_table(KEPT_POWERS)
 
 
 def split_words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = WHITE_SPACE,
