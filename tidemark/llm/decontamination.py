@@ -4,7 +4,8 @@ Texts become templates: a number, a name or a unit after a number is replaced
 by a placeholder of its type. Windows of template words from the benchmark meet
 those of the documents in a hash join. A match counts if its slots agree: what
 was one value in the question is one value in the document, and what differed
-still differs.
+still differs. Windows with few words besides their placeholders would fit
+unrelated texts, so they match only with the question's own values.
 """
 
 from __future__ import annotations
@@ -52,11 +53,13 @@ def _plain(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return plain, capital
 
 
-def _template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its template value, that value where the word opens a window, its own hash; first word of each text.
+def _template(data: np.ndarray, bounds: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """The readings of the texts as templates; each word's own hash; first word of each text.
 
-    Template values below 4 are placeholders. Whether a capital makes a name
-    depends on the word before, so a window's first word is never one.
+    A reading has for each word its template value, and that value where the
+    word opens a window. Values below 4 are placeholders. In the first reading,
+    whether a capital makes a name depends on the word before, so a window's
+    first word is never one. The last reading has no placeholders.
     """
     plain, capital = _plain(data)
     words = split_words(plain, bounds, SEPARATOR, BYTES)
@@ -76,7 +79,8 @@ def _template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         ended[1:] = SENTENCE_END[data[np.minimum(words.stops[:-1], len(data) - 1)]]
     value = np.where(follows & ~ended & large & ~number, NAME, opening)
     value = np.where(follows & previous_number & np.isin(own, _unit_hashes()), UNIT, value)
-    return value, opening, own, words.firsts
+    literal = own | np.uint64(4)
+    return [(value, opening), (literal, literal)], own, words.firsts
 
 
 def _unit_hashes() -> np.ndarray:
@@ -84,8 +88,8 @@ def _unit_hashes() -> np.ndarray:
     return split_words(data, np.array([0, len(data)]), SEPARATOR, BYTES).hashes
 
 
-def _windows(value: np.ndarray, opening: np.ndarray, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the window that starts at each word, and whether it has ``least_words`` words that are no placeholders."""
+def _windows(value: np.ndarray, opening: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the window that starts at each word, and how many of its words are no placeholders."""
     n = max(0, len(value) - length + 1)
     factors = mix(np.arange(length, dtype=np.uint64) + np.uint64(1 << 20)) | np.uint64(1)
     total = mix(opening[:n]) * factors[0] + np.uint64(length)
@@ -94,15 +98,28 @@ def _windows(value: np.ndarray, opening: np.ndarray, length: int, least_words: i
     for k in range(1, length):
         total += spread[k:k + n] * factors[k]
         literal += is_word[k:k + n]
-    return mix(total), literal >= least_words
+    return mix(total), literal
 
 
-def _template_windows(texts: DataFrame, lengths: list[int], possible: np.ndarray | None = None,
-                      whole_texts: bool = False) -> DataFrame:
+def _question_readings(literal: list[np.ndarray], length: int, shortest: int) -> list[np.ndarray]:
+    """For each reading, the windows of a question to look for by it, given their numbers of literal words."""
+    telling = (literal[0] >= -(-length * 2 // 3)) & (length >= shortest)
+    return [telling, ~telling]
+
+
+def _in_map(possible: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set in the bit map ``possible``."""
+    byte = possible[(keys >> np.uint64(3)) % np.uint64(len(possible))]
+    return (byte >> (keys & np.uint64(7)).astype(np.uint8) & 1) == 1
+
+
+def _template_windows(texts: DataFrame, lengths: list[int], possible: np.ndarray | None = None, shortest: int = 0) -> DataFrame:
     """Rows (id, length, at, key, slots) for the template windows of ``texts`` (id, text).
 
-    ``possible`` is a bit map of keys; windows it lacks are left out. With
-    ``whole_texts``, a window below the greatest length must be an entire text.
+    ``possible`` is a bit map of keys; of documents, the windows in it are given
+    in every reading. Without it the texts are questions: each window is given
+    in the readings that can tell it from ordinary text, and a window below the
+    greatest length must be an entire text.
     """
     shared = None if possible is None else texts.sparkSession.sparkContext.broadcast(possible)
 
@@ -110,30 +127,34 @@ def _template_windows(texts: DataFrame, lengths: list[int], possible: np.ndarray
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
             for first, data, bounds in byte_slices(batch["text"]):
-                value, opening, own, firsts = _template(data, bounds)
+                readings, own, firsts = _template(data, bounds)
                 n_words = np.diff(firsts)
                 text_of = np.repeat(np.arange(len(n_words)), n_words)
                 for length in lengths:
-                    keys, wanted = _windows(value, opening, length, -(-length * 2 // 3))
-                    start = text_of[:len(keys)]
-                    wanted &= start == text_of[length - 1:length - 1 + len(keys)]
-                    if whole_texts and length < max(lengths):
-                        wanted &= n_words[start] == length
-                    if shared is not None:
-                        byte = shared.value[(keys >> np.uint64(3)) % np.uint64(len(shared.value))]
-                        wanted &= (byte >> (keys & np.uint64(7)).astype(np.uint8) & 1) == 1
-                    at = np.flatnonzero(wanted)
-                    for some in np.array_split(at, len(at) // 10_000 + 1):
-                        words = some[:, None] + np.arange(length)
-                        slots = np.where(value[words] <= UNIT, own[words], 0).astype(np.uint64)
-                        slots[:, 0] = np.where(opening[some] <= UNIT, own[some], 0)
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(ids[first + text_of[some]], pa.int64(), from_pandas=True),
-                            pa.array(np.full(len(some), length, np.int32)),
-                            pa.array(some - firsts[text_of[some]]),
-                            pa.array(keys[some].view(np.int64)),
-                            pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, slots.view(np.int64).ravel()),
-                        ], ["id", "length", "at", "key", "slots"])
+                    keys, literal = zip(*(_windows(*reading, length) for reading in readings))
+                    start = text_of[:len(keys[0])]
+                    inside = start == text_of[length - 1:length - 1 + len(start)]
+                    if shared is None:
+                        if length < max(lengths):
+                            inside &= n_words[start] == length
+                        wanted = [inside & some for some in _question_readings(literal, length, shortest)]
+                    else:
+                        wanted = [inside & _in_map(shared.value, k) for k in keys]
+                    for k, (value, opening) in enumerate(readings):
+                        for earlier in range(k):  # the same template by another reading
+                            wanted[k] &= ~(wanted[earlier] & (keys[earlier] == keys[k]))
+                        at = np.flatnonzero(wanted[k])
+                        for some in np.array_split(at, len(at) // 10_000 + 1):
+                            words = some[:, None] + np.arange(length)
+                            slots = np.where(value[words] <= UNIT, own[words], 0).astype(np.uint64)
+                            slots[:, 0] = np.where(opening[some] <= UNIT, own[some], 0)
+                            yield pa.RecordBatch.from_arrays([
+                                pa.array(ids[first + text_of[some]], pa.int64(), from_pandas=True),
+                                pa.array(np.full(len(some), length, np.int32)),
+                                pa.array(some - firsts[text_of[some]]),
+                                pa.array(keys[k][some].view(np.int64)),
+                                pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * length, slots.view(np.int64).ravel()),
+                            ], ["id", "length", "at", "key", "slots"])
 
     return texts.mapInArrow(read, "id long, length int, at long, key long, slots array<long>")
 
@@ -143,9 +164,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13
     """Which documents (doc_id, text) hold which questions of ``benchmark`` (item_id, text), changed values included.
 
     A document holds a question if they share a window of ``window`` template
-    words, at least two thirds of them literal, with slots that agree. Shorter
-    questions are looked for as a whole; those of fewer than ``shortest`` words
-    can't be told from ordinary text and match nothing, nor do null texts.
+    words with slots that agree. Shorter questions are looked for as a whole.
+    Where less than two thirds of the words are literal, or a question has fewer
+    than ``shortest`` words, all values must be the question's own. Texts without
+    words match nothing.
 
     Returns a row for each pair: doc_id, item_id, n_windows (of the question,
     found in the document), share (of all its windows) and verbatim (every
@@ -155,7 +177,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13
     """
     shared_dir(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
-    asked = _template_windows(items, [*range(shortest, window + 1)], whole_texts=True).checkpoint()
+    asked = _template_windows(items, [*range(1, window + 1)], shortest=shortest).checkpoint()
     lengths = [r["length"] for r in asked.select("length").distinct().collect()]
     bits = asked.groupBy(F.expr(f"shiftrightunsigned(key, 3) % {map_bytes}").alias("byte")).agg(
         F.bit_or(F.expr("shiftleft(1, cast(key & 7 as int))")).alias("bits")).toPandas()
