@@ -59,7 +59,8 @@ def _template(data: np.ndarray, bounds: np.ndarray) -> tuple[list[tuple[np.ndarr
     A reading has for each word its template value, and that value where the
     word opens a window. Values below 4 are placeholders. In the first reading,
     whether a capital makes a name depends on the word before, so a window's
-    first word is never one. The last reading has no placeholders.
+    first word is never one. In the second, every capital makes a name, also
+    where a sentence starts. The last reading has no placeholders.
     """
     plain, capital = _plain(data)
     words = split_words(plain, bounds, SEPARATOR, BYTES)
@@ -78,9 +79,10 @@ def _template(data: np.ndarray, bounds: np.ndarray) -> tuple[list[tuple[np.ndarr
     if len(own):
         ended[1:] = SENTENCE_END[data[np.minimum(words.stops[:-1], len(data) - 1)]]
     value = np.where(follows & ~ended & large & ~number, NAME, opening)
-    value = np.where(follows & previous_number & np.isin(own, _unit_hashes()), UNIT, value)
+    unit = follows & previous_number & np.isin(own, _unit_hashes())
+    named = np.where(large & ~number, NAME, opening)
     literal = own | np.uint64(4)
-    return [(value, opening), (literal, literal)], own, words.firsts
+    return [(np.where(unit, UNIT, value), opening), (np.where(unit, UNIT, named), named), (literal, literal)], own, words.firsts
 
 
 def _unit_hashes() -> np.ndarray:
@@ -102,9 +104,13 @@ def _windows(value: np.ndarray, opening: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _question_readings(literal: list[np.ndarray], length: int, shortest: int) -> list[np.ndarray]:
-    """For each reading, the windows of a question to look for by it, given their numbers of literal words."""
+    """For each reading, the windows of a question to look for by it, given their numbers of literal words.
+
+    With every capital a name, a list of titles would fit any other, so a third
+    of the words must stay literal.
+    """
     telling = (literal[0] >= -(-length * 2 // 3)) & (length >= shortest)
-    return [telling, ~telling]
+    return [telling, telling & (literal[1] >= -(-length // 3)), ~telling]
 
 
 def _in_map(possible: np.ndarray, keys: np.ndarray) -> np.ndarray:
