@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
 ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
@@ -103,8 +105,20 @@ OPENINGS = [
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) for every full text, with and without its title, which is the first paragraph.
+
+    Long texts lie in the folder ``license_files``, named by their licence.
+    """
+    long = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("license_files").iterdir()]
+    titled = [*FULL_TEXTS.items(), *sorted(long)]
+    mit = FULL_TEXTS["MIT"].partition("\n\n")[2]
+    other_titles = [("MIT", f"{title}\n\n{mit}") for title in ("The MIT License", "The MIT License (MIT)")]
+    return titled + other_titles + [(k, text.partition("\n\n")[2]) for k, text in titled]
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) for every full text and every one-line notice."""
     notices = [(k, f"{opening}{name}") for k, names in NAMES.items() for name in names for opening in OPENINGS]
     tags = [(k, f"SPDX-License-Identifier: {k}{end}") for k in NAMES for end in ("", "-only", "-or-later")]
-    return [*FULL_TEXTS.items(), *notices, *tags]
+    return [*full_texts(), *notices, *tags]

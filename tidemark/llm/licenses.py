@@ -18,7 +18,10 @@ EQUIVALENTS = {
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "organisation": "organization",
     "favour": "favor", "per cent": "percent", "http www": "https www", "redistributions": "redistribution",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+# Where a licence's own sentence breaks before "copyright" or its item (c), one of these words follows, not an owner.
+RUNNING_TEXT = r"""(?![\s"”,;.-]*(?:notices?|licen[sc]es?|licensed|holders?|owners?|laws?|treaty|interests?|rights?|statements?|disclaimers?""" \
+    r"""|permission|patents?|on|the software|to|in|of|and|or|for|also|like|law|under|if|any|you|accompany|is|are|as|resulting)\b)"""
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:(?<=<)copyright|copyright{RUNNING_TEXT}|\(c\){RUNNING_TEXT}|©|all rights reserved)[^\n]*$"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -31,6 +34,15 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def _entire(lines: Column) -> Column:
+    """The canonical lines as one text; variants of two words may have been parted by a line break."""
+    out = F.array_join(lines, " ")
+    for variant, form in EQUIVALENTS.items():
+        if " " in variant:
+            out = F.replace(out, F.lit(variant), F.lit(form))
+    return out
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
@@ -38,7 +50,7 @@ def _digest(text: Column) -> Column:
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     """One row (digest, license) for each distinct canonical text of ``texts`` (licence, text)."""
     rows = spark.createDataFrame(texts, "license string, text string")
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
+    whole = _entire(canonical_lines(F.col("text")))
     return rows.select(_digest(whole).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
 
 
@@ -53,7 +65,7 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
     repeated document gives repeated rows; other columns are ignored.
     """
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    units = F.concat(F.array(F.array_join("lines", " ")), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))
+    units = F.concat(F.array(_entire(F.col("lines"))), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))
     found = lines.select("doc_id", F.posexplode(units).alias("line", "unit")).withColumn("digest", _digest(F.col("unit")))
     # The known texts are a fixed list, so their digests fit any executor.
     known = F.broadcast(known_digests(docs.sparkSession, texts or known_texts()))
