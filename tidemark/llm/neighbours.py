@@ -136,8 +136,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     distance in double precision; ties go to the smaller vec_id. Repeated rows
     of ``vectors`` are one candidate, and repeated queries one query.
 
-    Every vector is in the graph of one shard of about ``shard_rows``; every
-    query searches all shards, in blocks of ``query_block`` queries.
+    Every distinct vector is a node in the graph of one shard of at most about
+    ``shard_rows``; every query searches all shards, in blocks of ``query_block``
+    queries. A node stands for all rows with its vector, of which the k + 1
+    smallest vec_ids are all that a result can hold.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -145,16 +147,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     n_shards = max(1, -(-usable.count() // shard_rows))
 
     def build(table: pa.Table) -> pa.Table:
-        rows = np.array(table["embedding"].to_pylist(), np.float64)
-        ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
-        rows = rows[first]
+        rows, node = np.unique(np.array(table["embedding"].to_pylist(), np.float64) + 0.0, axis=0, return_inverse=True)
+        ids, node = table["vec_id"].to_numpy(), node.ravel()
+        firsts = np.append(0, np.cumsum(np.bincount(node)))
         graph, entry = build_graph(rows.astype(np.float32), degree)
-        return pa.table({"shard": table["shard"][:1], "ids": [ids.tobytes()], "vectors": [rows.tobytes()],
+        return pa.table({"shard": table["shard"][:1], "ids": [ids[np.lexsort((ids, node))].tobytes()],
+                         "firsts": [firsts.astype(np.int64).tobytes()], "vectors": [rows.tobytes()],
                          "graph": [graph.astype(np.int32).tobytes()], "entry": [entry]})
 
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    graphs = usable.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        build, "shard long, ids binary, vectors binary, graph binary, entry long").checkpoint()
+    shard = F.pmod(F.xxhash64("embedding"), F.lit(n_shards))
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    nodes = distinct.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    graphs = nodes.withColumn("shard", shard).groupBy("shard").applyInArrow(
+        build, "shard long, ids binary, firsts binary, vectors binary, graph binary, entry long").checkpoint()
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,17 +176,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-            rows = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+            firsts = np.frombuffer(row["firsts"], np.int64)
+            rows = np.frombuffer(row["vectors"], np.float64).reshape(len(firsts) - 1, -1)
             wanted = np.frombuffer(row["queries"], np.float64).reshape(len(query_ids), -1)
-            graph = np.frombuffer(row["graph"], np.int32).reshape(len(ids), -1)
+            graph = np.frombuffer(row["graph"], np.int32).reshape(len(rows), -1)
             found, _ = beam_search(rows.astype(np.float32), graph, row["entry"], wanted.astype(np.float32), beam)
             exact = np.sqrt(_distances(rows, wanted, found))
-            exact[(found == NONE) | (ids[found] == query_ids[:, None])] = np.inf
-            best = np.lexsort((ids[found], exact))[:, :k]
-            score = np.take_along_axis(exact, best, 1)
+            # One more than k, as the query's own row may be among them.
+            near = np.lexsort((ids[firsts[:-1][found]], exact))[:, :k + 1]
+            found, exact = np.take_along_axis(found, near, 1), np.take_along_axis(exact, near, 1)
+            at = firsts[found][:, :, None] + np.arange(k + 1)
+            theirs = ids[np.minimum(at, len(ids) - 1)]
+            taken = (at < firsts[found + 1][:, :, None]) & (found != NONE)[:, :, None] & (theirs != query_ids[:, None, None])
+            away = np.where(taken, exact[:, :, None], np.inf).reshape(len(query_ids), -1)
+            theirs = theirs.reshape(away.shape)
+            best = np.lexsort((theirs, away))[:, :k]
+            score = np.take_along_axis(away, best, 1)
             keep = np.isfinite(score)
             yield pa.RecordBatch.from_pydict({
-                "query_id": np.repeat(query_ids, keep.sum(1)), "vec_id": ids[np.take_along_axis(found, best, 1)][keep], "score": score[keep]})
+                "query_id": np.repeat(query_ids, keep.sum(1)), "vec_id": np.take_along_axis(theirs, best, 1)[keep], "score": score[keep]})
 
     found = asked.join(graphs, "shard").drop("shard").mapInArrow(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
