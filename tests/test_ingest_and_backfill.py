@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.plans import bronze
 from tidemark.plans.news import run_news_ingest
 from tidemark.sources.tables import read_table

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.operators import news
 from tidemark.plans.bronze import daily_sets, write_bronze_sets
 from tidemark.plans.layers import BRONZE_COLUMNS, read_bronze, read_gold, read_silver_layer

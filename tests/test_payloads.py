@@ -12,7 +12,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.plans import news
 
 STRAY = re.compile(r'(?<!\\)((?:\\\\)*)\\(?!["\\/bfnrt]|u[0-9a-fA-F]{4})')

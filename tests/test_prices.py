@@ -10,7 +10,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.plans import prices
 
 SENTINELS = {"", "na", "n/a", "null", "none", "."}

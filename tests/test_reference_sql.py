@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from conftest import data_root, sf_dir
+from tables import data_root, sf_dir
 from tidemark.plans import analysis, bronze, fusion, macro, markets, news, reference_sql
 
 CASES = [

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.operators import news
 from tidemark.plans.news import SILVER_SCHEMA
 from tidemark.plans.streams import table_files

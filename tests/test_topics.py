@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
-from conftest import sf_dir
+from tables import sf_dir
 from tidemark.operators.topics import BULK_RULES, CORE_RULES, DEFAULT_RULES, match_topics
 from tidemark.plans import analysis
 
