@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import new_output_dir
+
 CSV_WRITE = {
     "header": "true",
     "quote": '"',
@@ -70,6 +72,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet in a new folder of the shared folder, and read back.
+
+    Like a checkpoint, this cuts the lineage, so a lost executor costs no second
+    computation. Its readers prune columns, and Spark knows its size in bytes, by
+    which it decides whether a join may broadcast it.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_by_partition(df: DataFrame, cols: list[str]) -> DataFrame:
     """Lay out rows for a write partitioned by ``cols``.
 
