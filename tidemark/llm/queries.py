@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, neighbours, packing, repeats, scoring, sharding, similarity, warc
+from tidemark.llm import (decontamination, language, licenses, mixing, neighbours, packing, repeats, resampling, scoring, search,
+                          sharding, similarity, warc)
+from tidemark.sinks.files import stored
 from tidemark.sources.tables import table_path
 
 
@@ -78,3 +80,24 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scores = scoring.score_documents(docs, ~_held_out(7))
     return scores.withColumn("held_out", _held_out(7))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix takes each document, with as many words in all as there are, shared out among the sources by weight."""
+    docs = _table(spark, data_dir, "documents")
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    docs = stored(docs.select("doc_id", F.array("source").alias("sources"), size.alias("size")), "mix")
+    sizes = docs.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = mixing.capped_targets(sizes, weights=[5, 2, 1], most=3)
+    taken = mixing.mix(docs, targets, most=3).alias("m").join(targets.alias("t"), F.col("sources")[0].eqNullSafe(F.col("source")))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search.search(search.build_index(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words look like the benchmark's."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
