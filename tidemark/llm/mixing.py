@@ -57,7 +57,10 @@ def route(sizes: list[int], members: list[list[int]], targets: list[int], most:
     were promised to one source on to another, to make room.
     """
     promised = [dict.fromkeys(own, 0) for own in members]
-    holders = [[p for p, own in enumerate(members) if s in own] for s in range(len(targets))]
+    holders = [[] for _ in targets]
+    for p, own in enumerate(promised):
+        for s in own:
+            holders[s].append(p)
     taken, need = [0] * len(sizes), list(targets)
     for times in range(1, most + 1):
         for p, size in enumerate(sizes):
@@ -112,8 +115,9 @@ def words_wanted(patterns: DataFrame, targets: DataFrame, most: int = 3) -> Data
     """
     each = patterns.select("pattern", "words", F.explode("sources").alias("source"), F.size("sources").alias("n"))
     each = each.withColumn("source", membership(F.array("source"))).distinct()
-    first = each.where(F.col("n") > 1).groupBy("pattern").agg(F.min("source").alias("a"))
-    links = components(each.where(F.col("n") > 1).join(first, "pattern").select("a", F.col("source").alias("b")))
+    several = each.where(F.col("n") > 1)
+    links = several.join(several.groupBy("pattern").agg(F.min("source").alias("a")), "pattern").select("a", F.col("source").alias("b"))
+    links = links.select(F.col("a").alias("node"), F.col("b").alias("component")) if several.isEmpty() else components(links)
     quotas = targets.select(membership(F.array("source")).alias("source"), "target").groupBy("source").agg(F.max("target").alias("target"))
     rows = each.join(quotas, "source").join(links.withColumnRenamed("node", "source"), "source", "left")
     rows = rows.select("pattern", "words", "source", F.coalesce("target", F.lit(0.0)).alias("target"),

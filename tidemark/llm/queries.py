@@ -88,7 +88,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     docs = stored(docs.select("doc_id", F.array("source").alias("sources"), size.alias("size")), "mix")
     sizes = docs.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = mixing.capped_targets(sizes, weights=[5, 2, 1], most=3)
+    targets = stored(mixing.capped_targets(sizes, weights=[5, 2, 1], most=3), "mix")
     taken = mixing.mix(docs, targets, most=3).alias("m").join(targets.alias("t"), F.col("sources")[0].eqNullSafe(F.col("source")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
