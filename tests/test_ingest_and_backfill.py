@@ -28,6 +28,20 @@ def test_second_run_keeps_the_first_ones_layers(spark):
     assert {r.item: r.value for r in manifest.collect()}["rows_silver"] == n["rows_silver"]
 
 
+def test_a_run_that_lands_in_two_calls_keeps_all_its_rows(spark):
+    pulls = read_table(spark, sf_dir("0.01"), "news_pulls")
+    run = pulls.where("http_status = 200").groupBy("run_id").agg(F.count_distinct("request_no").alias("n")).orderBy(F.desc("n"), "run_id").first().run_id
+    pulls = pulls.where(F.col("run_id") == run)
+    numbers = sorted(r.request_no for r in pulls.select("request_no").distinct().collect())
+    out, whole = (tempfile.mkdtemp(prefix="ingest-") for _ in range(2))
+    for some in (numbers[:1], numbers[1:], numbers[:1]):
+        run_news_ingest(spark, pulls.where(F.col("request_no").isin(some)), out, compute_gold=False)
+    run_news_ingest(spark, pulls, whole, compute_gold=False)
+    for layer, cols in {"bronze": ["request_no", "pos", "article_id"], "responses": ["request_no", "status"], "silver": ["article_id"]}.items():
+        got, want = (sorted(map(tuple, spark.read.parquet(f"{path}/{layer}").select(*cols).collect())) for path in (out, whole))
+        assert got == want and len(numbers) > 1
+
+
 def test_backfill_range_ignores_the_machine_time_zone(spark, monkeypatch):
     arts = read_table(spark, sf_dir("0.001"), "news_articles")
 

@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tables import sf_dir
+from tidemark import schemas
 from tidemark.plans import news
+from tidemark.sources.news import parse_pulls
 
 STRAY = re.compile(r'(?<!\\)((?:\\\\)*)\\(?!["\\/bfnrt]|u[0-9a-fA-F]{4})')
 FIELDS = ["url", "title", "seendate", "domain", "language", "sourcecountry"]
@@ -61,3 +63,18 @@ def test_payload_scan_matches_python_json(spark, sf):
     got = {k: (s, [a for _, a in sorted(arts)]) for k, (s, arts) in got.items()}
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
     assert got == want
+
+
+def test_text_after_the_json_value_is_an_error(spark):
+    item = '{"articles":[{"url":"u","title":"a } b"}]}'
+    bodies = {item: "success", item + " \n": "success", item + " {x}": "error", item + "}": "error", item + "]": "error", item + ",{}": "error",
+              item + ',"v":1': "error", item + "]{": "error", "{}": "empty_result", "{} {}": "error", "[]": "empty_result", "[] x": "error", "[],1": "error",
+              "7": "empty_result", "7 8": "error", "": "error", '{"n":NaN} 1': "error", '{"articles":[{"tone":NaN}]}': "success"}
+    for body, status in bodies.items():  # Python's own parser agrees
+        try:
+            assert json.loads(body) is not None and status != "error"
+        except ValueError:
+            assert status == "error"
+    pulls = spark.createDataFrame([("r", i, "k", None, 200, body) for i, body in enumerate(bodies)], schemas.NEWS_PULLS)
+    got = {r.request_no: r.status for r in parse_pulls(pulls).collect()}
+    assert [got[i] for i in range(len(bodies))] == [*bodies.values()]

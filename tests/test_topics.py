@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from tables import sf_dir
-from tidemark.operators.topics import BULK_RULES, CORE_RULES, DEFAULT_RULES, match_topics
+from tidemark.operators.news import dedup_first
+from tidemark.operators.topics import ADDITIONAL_RULES, BULK_RULES, CORE_RULES, DEFAULT_RULES, FETCH_RULES, match_topics, rule_coverage
 from tidemark.plans import analysis
+from tidemark.sources.tables import read_table
 
 
 def _tokens(text: str) -> set[str]:
@@ -65,3 +67,18 @@ def test_core_or_of_words(spark):
     df = spark.createDataFrame(rows, "article_id string, title string")
     got = {r.article_id for r in match_topics(df, "title", {"fed_chair": CORE_RULES["fed_chair"]}).collect()}
     assert got == {"a", "b", "d"}
+
+
+def test_search_coverage_counts_what_only_one_search_finds(spark):
+    d = sf_dir("0.01")
+    sets = {"fetch": {**FETCH_RULES, **ADDITIONAL_RULES}, "core": CORE_RULES}
+    found = {name: {} for name in sets}
+    for name, rules in sets.items():
+        for r in match_topics(dedup_first(read_table(spark, d, "news_articles")), "title", rules).collect():
+            found[name].setdefault(r.article_id, set()).add(r.topic)
+    want = {(name, topic): (sum(topic in own for own in found[name].values()), sum({topic} == own for own in found[name].values()))
+            for name, rules in sets.items() for topic in rules}
+    got = {(r.rule_set, r.topic): (r.matched, r.only_here) for r in analysis.topic_search_coverage(spark, d).collect()}
+    assert got == want and any(n for n, _ in got.values())
+    nothing = rule_coverage(spark.createDataFrame([(None,)], "title string"), sets).collect()
+    assert len(nothing) == 12 and {(r.matched, r.only_here) for r in nothing} == {(0, 0)}

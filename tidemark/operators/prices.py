@@ -79,16 +79,20 @@ def filled_count(cols: list[str]) -> F.Column:
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
-def dedup_best(records: DataFrame, value_col: str = "primary_value") -> DataFrame:
-    """Best record per (ticker, date, series_label).
+def best_record() -> list[F.Column]:
+    """Order of records for one key: quality 'ok' first, then the most numbers, then the lowest source position."""
+    return [F.desc("_ok"), F.desc("_fill"), F.asc("file_name"), F.asc("line_no")]
 
-    Prefers quality 'ok', then the most non-NULL numbers, then the lowest
-    source position (file_name, line_no).
-    """
+
+def with_rank_columns(records: DataFrame, value_col: str = "primary_value") -> DataFrame:
+    """Add the columns that ``best_record`` sorts by."""
     fill = filled_count([value_col, "open", "high", "low", "close", "adj_close", "volume"])
-    r = records.withColumns({"_ok": (F.col("quality_notes") == "ok").cast("int"), "_fill": fill})
-    best = first_per_key(r, ["ticker", "date", "series_label"],
-                         [F.desc("_ok"), F.desc("_fill"), F.asc("file_name"), F.asc("line_no")])
+    return records.withColumns({"_ok": (F.col("quality_notes") == "ok").cast("int"), "_fill": fill})
+
+
+def dedup_best(records: DataFrame, value_col: str = "primary_value") -> DataFrame:
+    """Best record per (ticker, date, series_label)."""
+    best = first_per_key(with_rank_columns(records, value_col), ["ticker", "date", "series_label"], best_record())
     return best.drop("_ok", "_fill")
 
 

@@ -99,6 +99,28 @@ def rule_matches(text: Column, groups: list[list[str]]) -> Column:
     return cond
 
 
+def rule_coverage(df: DataFrame, rule_sets: dict[str, dict[str, list[list[str]]]], text_col: str = "title") -> DataFrame:
+    """How many texts each rule matches, and how many only it matches within its set.
+
+    One pass over the texts marks every rule that each one satisfies and sums the
+    marks, so no row leaves its task. Every rule has a row, also with no match:
+    rule_set, topic, matched, only_here. NULL text matches nothing.
+    """
+    text = F.regexp_replace(F.col(text_col), r"(?U)\s+", " ")
+    rules = [(name, topic) for name, own in rule_sets.items() for topic in own]
+    # One mark for each different rule, whatever the number of sets that have it.
+    distinct = {str(groups): groups for own in rule_sets.values() for groups in own.values()}
+    column = {key: f"_rule{i}" for i, key in enumerate(distinct)}
+    marks = df.select(*[F.coalesce(rule_matches(text, groups), F.lit(False)).cast("int").alias(column[key]) for key, groups in distinct.items()])
+    mark = {(name, topic): F.col(column[str(rule_sets[name][topic])]) for name, topic in rules}
+    per_set = {name: sum((mark[name, topic] for topic in own), F.lit(0)) for name, own in rule_sets.items()}
+    sums = marks.agg(*[c for i, (name, topic) in enumerate(rules) for c in (
+        F.sum(mark[name, topic]).alias(f"m{i}"), F.sum(mark[name, topic] * (per_set[name] == 1).cast("int")).alias(f"o{i}"))])
+    lines = [F.struct(F.lit(name).alias("rule_set"), F.lit(topic).alias("topic"), F.coalesce(F.col(f"m{i}"), F.lit(0)).alias("matched"),
+                      F.coalesce(F.col(f"o{i}"), F.lit(0)).alias("only_here")) for i, (name, topic) in enumerate(rules)]
+    return sums.select(F.explode(F.array(*lines)).alias("r")).select("r.*")
+
+
 def match_topics(df: DataFrame, text_col: str = "title", rules: dict[str, list[list[str]]] | None = None,
                  keys: list[str] | None = None) -> DataFrame:
     """One row per (key..., topic) the text satisfies; NULL text matches nothing."""

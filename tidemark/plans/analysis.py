@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import analysis as an
 from tidemark.operators import news
 from tidemark.operators.dedup import top_n_per_key
-from tidemark.operators.topics import BULK_RULES, match_topics
+from tidemark.operators.topics import ADDITIONAL_RULES, BULK_RULES, CORE_RULES, FETCH_RULES, match_topics, rule_coverage
 from tidemark.plans.news import _articles, silver_articles
 from tidemark.session import new_output_dir
 
@@ -88,6 +88,12 @@ def topic_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_topics(firsts, "title", BULK_RULES)
 
 
+def topic_search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many articles each search of the fetch and core sets matches, and how many no other search of its set finds."""
+    firsts = news.dedup_first(_articles(spark, data_dir))
+    return rule_coverage(firsts, {"fetch": {**FETCH_RULES, **ADDITIONAL_RULES}, "core": CORE_RULES})
+
+
 # ---------------------------------------------------------------- caps, audits
 
 def capped(silver: DataFrame, n: int = 250) -> DataFrame:

@@ -8,7 +8,7 @@ from tidemark.operators import fusion as fu
 from tidemark.plans.macro import rates_observations
 from tidemark.plans.markets import market_odds_buckets
 from tidemark.plans.news import gold_rows
-from tidemark.plans.prices import clean_table
+from tidemark.plans.prices import clean_table, intraday_bars
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def fusion_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return fu.fusion_on_date(gold_rows(spark, data_dir), _daily(spark, data_dir))
 
 
+def intraday_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News features beside the last intraday price of each ticker in the same 15 minutes."""
+    return fu.fusion_on_intraday(gold_rows(spark, data_dir), intraday_bars(spark, data_dir))
+
+
 def market_fusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fu.market_fusion(gold_rows(spark, data_dir), market_odds_buckets(spark, data_dir), _daily(spark, data_dir))
 

@@ -137,6 +137,18 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("file_name", "line_no", bar_time.alias("bar_time"), *cols[3:])
 
 
+def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose date cell holds a time of day, with the columns that rank records of one time."""
+    lines = _lines(spark, data_dir)
+    cols = ["file_name", "line_no", "names", "date_text", "ticker", *pr.NUMBERS]
+    norm = pr.normalize(header_records(lines))
+    both = norm.where(pr.dataset_type(F.col("names")) == "equity").select(*cols).unionByName(
+        pr.three_row_typed(three_row_records(lines)).select(*cols))
+    timed = both.where(F.col("date_text").rlike(r"^\s*[0-9-]+[T ]\s*[0-9]{1,2}:[0-9]{2}"))
+    bars = pr.with_rank_columns(pr.quality_flags(pr.primary_value(timed)))
+    return bars.withColumn("bar_time", strip_ws(F.col("date_text")).try_cast("timestamp"))
+
+
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bars(spark, data_dir)
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_output_dir
+from tidemark.session import exists, new_output_dir
 from tidemark.sources.tables import table_path
 from tidemark.streaming import news as sn
+from tidemark.streaming import odds as so
 
 
 def table_files(data_dir: str, name: str) -> str:
@@ -28,7 +29,7 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_window_features")
-    sn.run_window_stream(spark, table_files(data_dir, "news_pulls"), out)
+    sn.run_window_stream(spark, table_files(data_dir, "news_pulls"), out, files_per_batch=None)
     return spark.read.schema(sn.WINDOW_SCHEMA).parquet(f"{out}/windows")
 
 
@@ -38,3 +39,12 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     g = spark.read.parquet(f"{out}/gold")
     return g.select("ts", "article_count", "unique_domains", "english_ratio", "avg_tone", "tone_std", "top_domains",
                     "query_labels", "news_shock").withColumn("article_count", F.col("article_count").cast("long"))
+
+
+def stream_odds_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute price bars of every outcome token, kept by a stream of trades."""
+    out = new_output_dir(spark, "stream_odds_bars")
+    so.run_bar_stream(spark, table_files(data_dir, "token_trades"), out, files_per_batch=None)
+    if not exists(spark, f"{out}/bars"):
+        return spark.createDataFrame([], so.BAR_SCHEMA).drop("day")
+    return spark.read.schema(so.BAR_SCHEMA).parquet(f"{out}/bars").drop("day")

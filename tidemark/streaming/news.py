@@ -3,9 +3,9 @@
 Each stream reads landed files with an explicit schema and keeps its
 progress in a checkpoint folder, so a stopped query resumes where it left
 off. Inside ``foreachBatch`` every write replaces whole partitions that the
-batch determines: its own hits, and the days those hits were seen on. All copies
-of an article are seen on one day, so its first copy is chosen among that day's
-hits, in whatever order they land, and a replayed batch gives the same tables.
+batch determines: its own hits, and the days on which copies of its articles were
+seen. The first copy of an article is chosen among all hits, in whatever order
+they land, and a replayed batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import compact_utc_time, finite_number, md5_id, strip_ws, two_digit_hour, ymd
 from tidemark.operators import news
-from tidemark.session import configure, exists
-from tidemark.sources.news import PAYLOAD_ORDER, bronze_from_pulls, parse_pulls
-from tidemark.sinks.files import spread_by_partition, write_parquet
+from tidemark.session import configure, exists, shared_dir
+from tidemark.sinks.files import spread_by_partition, stored, write_parquet
+from tidemark.sources.news import PAYLOAD_ORDER, article_rows, bronze_from_pulls, flatten_articles, parse_pulls
+
+NO_DAY = "none"  # where hits without a time are kept
 
 STREAM_SILVER = ["article_id", "query_label", "url", "title", "domain", "language", "sourcecountry", "tone",
                  "ts_utc", "dt", "hour"]
@@ -32,8 +34,10 @@ def _silver_schema(extra: list[tuple[str, object]]):
 PULL_SILVER_SCHEMA = _silver_schema([("run_id", schemas.S), ("request_no", schemas.L), ("pos", schemas.L)])
 
 
-def _source(spark: SparkSession, schema, landing: str, files_per_batch: int, pattern: str | None) -> DataFrame:
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def _source(spark: SparkSession, schema, landing: str, files_per_batch: int | None, pattern: str | None) -> DataFrame:
+    r = spark.readStream.schema(schema)
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         r = r.option("pathGlobFilter", pattern)
     return r.parquet(landing)
@@ -43,29 +47,45 @@ def merge_articles(spark: SparkSession, bronze: DataFrame, epoch: int, out_dir:
                    silver_schema, partition_by: tuple[str, ...] = ("dt", "hour")) -> list[str]:
     """Merge one batch of bronze rows into silver under ``out_dir``; returns the days (``dt``) it touched.
 
-    The batch's first copy of each article is kept with the hits of its day.
-    Silver of the touched days is then chosen again from all their hits, by
-    ``order``. Rows without a time never reach silver: their article has none.
+    The batch's first copy of each article is kept among the hits, also one without a
+    time. The first copy of these articles is then chosen again from all hits, by
+    ``order``, and takes the place of what silver had of them. If that copy has no
+    time, the article leaves silver, wherever its other copies lie.
     """
+    shared_dir(spark)
     hits_path, silver_path = f"{out_dir}/hits", f"{out_dir}/silver"
     firsts = news.dedup_first(bronze.drop("dt", "hour", "seendate_parsed"), order)
-    firsts = firsts.withColumn("seen_day", ymd(compact_utc_time(F.col("seendate")))).where(F.col("seen_day").isNotNull())
-    firsts = firsts.withColumn("epoch", F.lit(epoch).cast("long"))
+    day = F.coalesce(ymd(compact_utc_time(F.col("seendate"))), F.lit(NO_DAY))
+    firsts = firsts.withColumns({"seen_day": day, "epoch": F.lit(epoch).cast("long")})
     cols = ["seen_day", "epoch"]
     schema = firsts.schema
     # One folder for each day and batch: a replay writes the same ones again.
     write_parquet(spread_by_partition(firsts, cols), hits_path, cols, mode="overwrite", dynamic=True)
     hits = spark.read.schema(schema).parquet(hits_path)
-    days = sorted(r["seen_day"] for r in hits.where(F.col("epoch") == epoch).select("seen_day").distinct().collect())
-    if days:
-        seq = F.col("ingest_seq") if "ingest_seq" in hits.columns else F.lit(None).cast("long")
-        touched = news.clean_articles(hits.where(F.col("seen_day").isin(days)), order).withColumn("ingest_seq", seq)
-        cols = list(partition_by)
-        write_parquet(spread_by_partition(touched.select(*[f.name for f in silver_schema.fields]), cols), silver_path, cols,
-                      mode="overwrite", dynamic=True)
+    ids = hits.where(F.col("epoch") == epoch).select("article_id").distinct()
+    copies = hits.join(ids, "article_id", "left_semi")
+    days = sorted(r["seen_day"] for r in copies.select("seen_day").distinct().collect() if r["seen_day"] != NO_DAY)
+    if not days:
+        return []
+    seq = F.col("ingest_seq") if "ingest_seq" in hits.columns else F.lit(None).cast("long")
+    names = [f.name for f in silver_schema.fields]
+    touched = news.clean_articles(copies, order).withColumn("ingest_seq", seq).select(*names)
+    cols = list(partition_by)
+    if exists(spark, silver_path):
+        before = spark.read.schema(silver_schema).parquet(silver_path).where(F.col("dt").isin(days))
+        after = before.where(F.col("article_id").isNotNull()).join(ids, "article_id", "left_anti").select(*names).unionByName(touched)
+        # A folder that loses its last article gets a row without an id, since only folders with rows are replaced.
+        emptied = before.select(*cols).distinct().join(after.select(*cols).distinct(), cols, "left_anti")
+        touched = after.unionByName(emptied, allowMissingColumns=True).checkpoint()
+    write_parquet(spread_by_partition(touched, cols), silver_path, cols, mode="overwrite", dynamic=True)
     return days
 
 
+def read_merged(spark: SparkSession, out_dir: str, silver_schema) -> DataFrame:
+    """Silver as ``merge_articles`` keeps it."""
+    return spark.read.schema(silver_schema).parquet(f"{out_dir}/silver").where(F.col("article_id").isNotNull())
+
+
 def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 1,
                       pattern: str | None = None) -> None:
     """Landed pull responses to silver, one micro-batch per landed file.
@@ -79,8 +99,9 @@ def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per
     stream = _source(spark, schemas.NEWS_PULLS, landing, files_per_batch, pattern)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        merge_articles(df.sparkSession, bronze_from_pulls(df), epoch, out_dir, PAYLOAD_ORDER, PULL_SILVER_SCHEMA)
-        statuses = parse_pulls(df).select("run_id", "request_no", "http_status", "status").withColumn("epoch", F.lit(epoch))
+        parsed = stored(parse_pulls(df), "parsed_pulls")  # read once, for statuses and articles
+        merge_articles(df.sparkSession, flatten_articles(article_rows(parsed)), epoch, out_dir, PAYLOAD_ORDER, PULL_SILVER_SCHEMA)
+        statuses = parsed.select("run_id", "request_no", "http_status", "status").withColumn("epoch", F.lit(epoch))
         write_parquet(statuses, f"{out_dir}/responses", ["epoch"], mode="overwrite", dynamic=True)
 
     q = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoint/ingest")
@@ -90,8 +111,8 @@ def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per
 
 def stream_silver(spark: SparkSession, out_dir: str) -> DataFrame:
     """Silver as the ingest stream keeps it; no rows if no response held an article with a time."""
-    path = f"{out_dir}/silver"
-    silver = spark.read.schema(PULL_SILVER_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], PULL_SILVER_SCHEMA)
+    there = exists(spark, f"{out_dir}/silver")
+    silver = read_merged(spark, out_dir, PULL_SILVER_SCHEMA) if there else spark.createDataFrame([], PULL_SILVER_SCHEMA)
     return silver.select(*STREAM_SILVER)
 
 
@@ -133,8 +154,12 @@ def window_stream(articles: DataFrame, minutes: int = 15, watermark: str = "1 ho
 
 
 def run_window_stream(spark: SparkSession, landing: str, out_dir: str, minutes: int = 15,
-                      watermark: str = "1 hour", files_per_batch: int = 1, pattern: str | None = None) -> None:
-    """Append closed windows to a Parquet table, resuming from the checkpoint."""
+                      watermark: str = "1 hour", files_per_batch: int | None = 1, pattern: str | None = None) -> None:
+    """Append closed windows to a Parquet table, resuming from the checkpoint.
+
+    Files are taken as they land, ``files_per_batch`` at a time. A stored table has
+    lost that order: with None, all that is there is one batch, in which no article is late.
+    """
     configure(spark)
     pulls = _source(spark, schemas.NEWS_PULLS, landing, files_per_batch, pattern)
     out = window_stream(stream_articles(pulls), minutes, watermark)
@@ -155,8 +180,11 @@ def refresh_buckets(spark: SparkSession, out_dir: str, days: list[str], minutes:
     """Recompute the bucket rows of ``days`` from silver (partition-pruned)."""
     from tidemark.plans.news import SILVER_SCHEMA
 
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver").where(F.col("dt").isin(days))
+    silver = read_merged(spark, out_dir, SILVER_SCHEMA).where(F.col("dt").isin(days))
     feats = news.bucket_summary(silver, minutes).withColumn("dt", ymd("bucket"))
+    # A day without articles left gets a row without a bucket, so that its old buckets are replaced.
+    every = spark.createDataFrame([(day,) for day in days], "dt string")
+    feats = every.join(feats, "dt", "left").select(*feats.columns)
     write_parquet(spread_by_partition(feats, ["dt"]), f"{out_dir}/buckets", ["dt"], mode="overwrite", dynamic=True)
 
 
@@ -166,7 +194,7 @@ def rebuild_gold(spark: SparkSession, out_dir: str) -> None:
     The bucket table has one row per non-empty bucket, so the keyless
     rolling window runs over a table bound by the time span.
     """
-    buckets = spark.read.parquet(f"{out_dir}/buckets").withColumn("dt", F.col("dt").cast("string"))
+    buckets = spark.read.parquet(f"{out_dir}/buckets").where(F.col("bucket").isNotNull()).withColumn("dt", F.col("dt").cast("string"))
     g = news.add_news_shock(buckets).withColumnRenamed("bucket", "ts").withColumns({
         "ts_utc": F.col("ts"), "hour": two_digit_hour("ts")})
     write_parquet(g.select(*news.GOLD_COLUMNS).coalesce(1), f"{out_dir}/gold_next", mode="overwrite")
