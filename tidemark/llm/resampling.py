@@ -71,10 +71,11 @@ def feature_buckets(texts: DataFrame, buckets: int = 10_000, shortest: int = 1,
                 counts, own = [], []
                 for text in part["text"].to_pylist():
                     n_words, found = features(text or "", shortest, longest)
-                    for feature in set(found) - known.keys():
-                        known[feature] = crc32(feature.encode()) % buckets
+                    for feature in found:
+                        if feature not in known:
+                            known[feature] = crc32(feature.encode()) % buckets
                     counts.append(n_words)
-                    own.append(np.array([known[feature] for feature in found], np.int32))
+                    own.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
                     if len(known) > KEPT_FEATURES:
                         known.clear()
                 bounds = np.cumsum([0, *map(len, own)]).astype(np.int32)
