@@ -116,12 +116,12 @@ def test_shock_is_the_z_score_of_the_last_four_counts(spark):
 
 
 def test_flat_momentum_names_and_zero_change(spark):
-    df = spark.createDataFrame([(i, 10, 0.5) for i in range(24)], "bucket long, article_count long, avg_tone double")
-    v = news.add_volume_momentum(df, (1, 4))
-    t = news.add_tone_momentum(df, (1, 4))
-    assert {"article_count_ma_15min", "article_count_change_1h"} <= set(v.columns)
-    assert v.where(F.col("article_count_change_1h") != 0).count() == 0
-    assert t.where(F.col("tone_change_15min") != 0).count() == 0
+    df = spark.createDataFrame([(i, 7, -1.25) for i in range(13)], "bucket long, article_count long, avg_tone double")
+    v = news.add_volume_momentum(df, (2, 8))
+    t = news.add_tone_momentum(df, (2, 8))
+    assert {"article_count_ma_30min", "article_count_change_2h"} <= set(v.columns)
+    assert v.where(F.col("article_count_change_2h") != 0).count() == 0
+    assert t.where(F.col("tone_change_30min") != 0).count() == 0
     with pytest.raises(ValueError):
         news.add_volume_momentum(df, (4, 5))
 

@@ -92,20 +92,42 @@ def high_activity_days(arts: DataFrame, sigmas: float = 2.0) -> DataFrame:
     return d.where(F.col("std").isNotNull() & (F.col("n") > F.col("mean") + sigmas * F.col("std"))).select("date", "n")
 
 
+def exact_median(df: DataFrame, col: str) -> DataFrame:
+    """One row with the exact ``median`` of the non-NULL numbers in ``col``; NULL if there are none.
+
+    The rows are counted by value, and the counts added up by whole number. Only the
+    values around the one or two in the middle are then put in order, so no task
+    holds all values.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n")).withColumn("whole", F.floor("v"))
+    wholes = counts.groupBy("whole").agg(F.sum("n").alias("n"))
+    before = F.sum("n").over(Window.orderBy("whole")) - F.col("n")
+    wholes = wholes.select("whole", before.alias("before"), F.expr("(sum(n) over () + 1) div 2").alias("low"), F.expr("sum(n) over () div 2 + 1").alias("high"), "n")
+    middle = wholes.where((F.col("before") < F.col("high")) & (F.col("before") + F.col("n") >= F.col("low"))).drop("n")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("whole").orderBy("v"))
+    near = counts.join(middle, "whole").withColumn("upto", upto)
+
+    def at(place: str) -> F.Column:
+        return F.min(F.when(F.col("upto") >= F.col(place), F.col("v")))
+
+    return near.agg(((at("low") + at("high")) / 2).alias("median"))
+
+
 def tone_summary(arts: DataFrame) -> DataFrame:
     """Tone statistics over non-NULL tones, with exact median and sign counts."""
     t = F.col("tone_value")
-    return arts.agg(
+    rest = arts.agg(
         F.count(t).alias("n"),
         F.avg(t).alias("mean"),
         F.stddev_samp(t).alias("std"),
-        F.median(t).alias("median"),
         F.min(t).alias("min"),
         F.max(t).alias("max"),
         F.count_if(t > 0).alias("positive"),
         F.count_if(t < 0).alias("negative"),
         F.count_if(t == 0).alias("neutral"),
     )
+    # Both sides have exactly one row.
+    return rest.join(exact_median(arts, "tone_value")).select("n", "mean", "std", "median", "min", "max", "positive", "negative", "neutral")
 
 
 def tone_by_topic(arts: DataFrame) -> DataFrame:

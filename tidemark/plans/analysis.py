@@ -11,6 +11,7 @@ from tidemark.operators.dedup import top_n_per_key
 from tidemark.operators.topics import ADDITIONAL_RULES, BULK_RULES, CORE_RULES, FETCH_RULES, match_topics, rule_coverage
 from tidemark.plans.news import _articles, silver_articles
 from tidemark.session import new_output_dir
+from tidemark.sinks.files import stored
 
 
 def _arts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +249,11 @@ def analysis_report(arts: DataFrame) -> DataFrame:
 
 
 def news_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    arts = _arts(spark, data_dir).cache()
+    # Stored with the columns that the analyses read, since each of them reads it again.
+    arts = stored(_arts(spark, data_dir).select("article_id", "ingest_seq", "time", "tone_value", *an.RAW_TEXT), "report_articles")
     report = analysis_report(arts)
     out = new_output_dir(spark, "news_analysis_report")
     report.coalesce(1).write.mode("overwrite").json(out)
-    arts.unpersist()
     return spark.read.schema("analysis string, part string, payload string").json(out)
 
 

@@ -9,7 +9,7 @@ from tidemark import schemas
 from tidemark.operators import macro as mc
 from tidemark.operators.dedup import first_per_key
 from tidemark.session import configure, new_output_dir
-from tidemark.sinks.files import read_csv, spread_by_partition, write_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, stored, write_csv
 from tidemark.sources.tables import read_table
 
 RATES_ROOT = 22
@@ -67,13 +67,16 @@ CONSOLIDATED_SCHEMA = schemas._struct(("series_id", schemas.S), ("date", schemas
 
 
 def macro_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All observations, distinct after parsing, as one tab-separated file."""
+    """All observations, distinct after parsing, as one tab-separated file.
+
+    One task writes the file; the returned rows are read from a copy in many parts.
+    """
     obs = mc.typed_observations(_t(spark, data_dir, "macro_observations")).select(
         "series_id", "date", "value", "realtime_start").distinct()
+    obs = stored(obs, "macro_observations")
     out = new_output_dir(spark, "macro_consolidate")
-    # One file by design; the shuffle keeps the distinct parallel up to the writer.
-    write_csv(obs.repartition(1), out, sep="\t")
-    return read_csv(spark, out, CONSOLIDATED_SCHEMA, sep="\t")
+    write_csv(obs.coalesce(1), out, sep="\t")
+    return obs
 
 
 def keyed_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

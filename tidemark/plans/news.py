@@ -201,10 +201,17 @@ def features_in_range(gold: DataFrame, start=None, end=None) -> DataFrame:
     return gold.where(cond)
 
 
+def read_features(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Features in a range from gold stored under ``path`` by ``dt``; only the days of the range are read."""
+    return features_in_range(spark.read.schema(GOLD_SCHEMA).parquet(path), start, end)
+
+
 def features_time_range(spark: SparkSession, data_dir: str, start: str | None = "2024-09-17 00:00:00",
                         end: str | None = "2024-09-19 23:45:00") -> DataFrame:
-    gold = gold_rows(spark, data_dir)
-    return features_in_range(gold, start, end).select("ts", "article_count", "avg_tone", "news_shock")
+    """Gold features between two bounds, read from gold that is stored by day."""
+    path = new_output_dir(spark, "gold_by_day")
+    write_parquet(spread_by_partition(gold_rows(spark, data_dir), ["dt"]), path, ["dt"])
+    return read_features(spark, path, start, end).select("ts", "article_count", "avg_tone", "news_shock")
 
 
 # ---------------------------------------------------------------- flagship

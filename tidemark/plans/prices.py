@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import strip_ws
 from tidemark.operators import prices as pr
 from tidemark.session import configure, new_output_dir
-from tidemark.sinks.files import write_csv, write_parquet
+from tidemark.sinks.files import stored, write_csv, write_parquet
 from tidemark.sources.prices import RECORD_FIELDS, header_records, three_row_records
 from tidemark.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def price_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_price_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "clean_price_csv_sink")
-    clean = clean_table(spark, data_dir)
+    clean = stored(clean_table(spark, data_dir), "clean_prices")
     lines = pr.clean_price_lines(clean)
     write_clean_csv(clean, out)
     return lines

@@ -29,30 +29,38 @@ BROADCAST_HEADER_LIMIT = 100_000
 def with_cells(df: DataFrame, line_col: str = "line", out: str = "cells") -> DataFrame:
     """Add all CSV cells of ``line_col`` (double-quote quoting), each stripped."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), F.col(line_col)), F.lit(_CELL), F.lit(1))
+    return df.withColumn(out, F.transform(cells, _plain_cell))
 
-    def plain(cell: F.Column) -> F.Column:
-        inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-        return strip_ws(F.when(cell.startswith('"'), inner).otherwise(cell))
 
-    return df.withColumn(out, F.transform(cells, plain))
+def _plain_cell(cell: F.Column) -> F.Column:
+    """A cell without its quotes and outer white space."""
+    inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return strip_ws(F.when(cell.startswith('"'), inner).otherwise(cell))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their cells and a header flag (first cell is 'date', any case)."""
+    """Lines with their cells and a header flag (first cell is 'date', any case).
+
+    The flag needs the first cell alone, so a reader that leaves the cells out
+    doesn't pay for them.
+    """
+    first = F.regexp_extract(F.concat(F.lit(","), F.col("line")), _CELL, 1)
     p = with_cells(lines.select("file_name", "line_no", "line"))
     return p.withColumns({
         "blank": strip_ws(F.col("line")) == "",
-        "is_header": F.lower(F.col("cells")[0]) == "date",
+        "is_header": F.lower(_plain_cell(first)) == "date",
     })
 
 
 def attach_headers(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each data line with the names of the header that precedes it.
 
-    Lines before a file's first header, header lines and blank lines are dropped.
+    Lines before a file's first header, header lines and blank lines are dropped. Only
+    header lines are parsed before the shuffle; all others travel as text and are
+    parsed once their header is known.
     """
     names = F.when(F.col("is_header"), F.transform("cells", lambda c: F.lower(c)))
-    p = parsed.withColumns({"names": names, "block": F.floor(F.col("line_no") / block_lines)})
+    p = parsed.withColumns({"names": names, "block": F.floor(F.col("line_no") / block_lines)}).drop("cells")
     blocks = p.groupBy("file_name", "block").agg(
         F.max_by("names", F.when(F.col("is_header"), F.col("line_no"))).alias("last_names"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +68,7 @@ def attach_headers(parsed: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     so_far = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     p = p.withColumn("names", F.last("names", ignorenulls=True).over(so_far)).join(carried, ["file_name", "block"])
     p = p.withColumn("names", F.coalesce("names", "carried")).where(~F.col("is_header") & ~F.col("blank") & F.col("names").isNotNull())
-    return p.select("file_name", "line_no", "line", "cells", "names")
+    return with_cells(p).select("file_name", "line_no", "line", "cells", "names")
 
 
 def named_cell(name: str) -> F.Column:
