@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ END_ID = 2
 VOCABULARY = "byte_bpe_50k"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile(r"(?<!\s)\s{50000}")
+
 
 @lru_cache(maxsize=1)
 def _encoding(folder: str) -> tiktoken.Encoding:
@@ -40,8 +43,18 @@ def _encoding(folder: str) -> tiktoken.Encoding:
                              special_tokens={t.content: i for i, t in special.items()})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+
+
 def encode(text: str, folder: str) -> list[int]:
-    """Token ids of ``text``; names of special tokens in it become those tokens."""
+    """Token ids of ``text``; names of special tokens in it become those tokens.
+
+    The faster library gives up on very long white space, so texts with that go to the other.
+    """
+    if LONG_SPACE.search(text):
+        return _tokenizer(folder).encode(text, add_special_tokens=False).ids
     encoding = _encoding(folder)
     if any(name in text for name in encoding.special_tokens_set):
         return encoding.encode(text, allowed_special="all")
