@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tables import sf_dir
+from tidemark.operators.refetch import missed_stretches
 from tidemark.plans import bronze
 from tidemark.plans.news import run_news_ingest
+from tidemark.sources.news import parse_pulls
 from tidemark.sources.tables import read_table
 
 
@@ -63,3 +67,30 @@ def test_backfill_range_ignores_the_machine_time_zone(spark, monkeypatch):
 def test_ordered_export_comes_back_newest_first(spark):
     times = [r.ts_utc for r in bronze.ordered_export(spark, sf_dir("0.001")).select("ts_utc").collect()]
     assert len(times) > 1 and times == sorted(times, reverse=True)
+
+
+@pytest.mark.parametrize("limit", [250, 3])
+def test_refetch_plan_lists_uncovered_runs(spark, limit):
+    pulls = read_table(spark, sf_dir("0.01"), "news_pulls")
+    step, keys, covered, bad = dt.timedelta(minutes=15), set(), set(), []
+    for r in parse_pulls(pulls).collect():
+        t = r.fetched_at.replace(minute=r.fetched_at.minute // 15 * 15, second=0, microsecond=0) - step
+        keys.add(r.request_key)
+        many = len(r.articles or []) >= limit
+        if r.status == "error" or many:
+            bad.append((r.request_key, t, r.status == "error", many))
+        else:
+            covered.add((r.request_key, t))
+    times = [t for _, t in covered] + [t for _, t, _, _ in bad]
+    want = []
+    for key in keys:
+        t, run = min(times), []
+        while t <= max(times) + step:
+            if t <= max(times) and (key, t) not in covered:
+                run.append(t)
+            elif run:
+                own = [b for b in bad if b[0] == key and run[0] <= b[1] <= run[-1]]
+                want.append((key, run[0], run[-1], len(run), sum(b[2] for b in own), sum(b[3] for b in own)))
+                run = []
+            t += step
+    assert sorted(map(tuple, missed_stretches(parse_pulls(pulls), limit).collect())) == sorted(want) and want

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from bisect import bisect_right
 from collections import defaultdict
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tables import data_root
 from tidemark.operators import forecast, odds
 from tidemark.operators.timeline import latest_state
-from tidemark.plans import macro, news, odds as plans, prices
+from tidemark.plans import macro, markets, news, odds as plans, prices
 from tidemark.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -242,3 +243,36 @@ def test_odds_of_nothing(spark):
     d = os.path.join(data_root(), "sf0.001")
     trades, events = (read_table(spark, d, t).limit(0) for t in ("token_trades", "event_markets"))
     assert odds.odds_series(trades, events).count() == odds.odds_series(read_table(spark, d, "token_trades"), events).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_venue_gaps(spark, folder):
+    d = os.path.join(data_root(), folder)
+    contract, strike = defaultdict(list), defaultdict(set)
+    for r in markets.contract_trades_export(spark, d).where("created_time_utc is not null").collect():
+        contract[r.ticker].append((r.created_time_utc, r.trade_id, r.price))
+    for r in rows_of(folder, "contract_markets"):
+        strike[r["label"], r["floor_strike"]].add(r["market_ticker"])
+    pairs = set()
+    for m in rows_of(folder, "event_markets"):
+        found = re.search(r"leave rates unchanged|(cut|raise) rates by (\d+)", m["question"], re.I)
+        if m["condition_id"] is not None and "Yes" in m["outcomes"] and found:
+            move = int(found[2] or 0) * (-1 if (found[1] or "").lower() == "raise" else 1)
+            pairs |= {(m["slug"], m["token_ids"][m["outcomes"].index("Yes")], t) for t in strike[m["label"], move]}
+    by_outcome = defaultdict(dict)
+    for (slug, token, ts), (price, _, _) in plain_series(folder).items():
+        by_outcome[slug, token][ts] = price
+    want = {}
+    for slug, token, ticker in pairs:
+        own, run = sorted(contract[ticker]), []
+        for ts in [*sorted(by_outcome[slug, token]), None]:
+            at = bisect_right(own, (ts + dt.timedelta(minutes=15),)) - 1 if ts else -1
+            gap = round(by_outcome[slug, token][ts] - own[at][2], 6) if at >= 0 else 0
+            if run and (abs(gap) < 0.05 or gap * run[0][1] < 0):
+                gaps = [g for _, g in run]
+                want[slug, token, ticker, run[0][0]] = run[-1][0], len(run), pytest.approx(np.mean(gaps)), max(gaps, key=abs)
+                run = []
+            if abs(gap) >= 0.05:
+                run.append((ts, gap))
+    got = {(r.slug, r.token_id, r.market_ticker, r.start_ts): (r.end_ts, r.buckets, r.mean_gap, r.peak_gap) for r in plans.venue_odds_gaps(spark, d).collect()}
+    assert got == want and want

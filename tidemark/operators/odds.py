@@ -114,3 +114,39 @@ def driver_lags(odds: DataFrame, drivers: DataFrame, most: int = 5, least_pairs:
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_moves"))
     return out.where(F.col("n") >= least_pairs).select(
         "slug", "token_id", "feed", "driver", "lag", "n", F.when(F.col("_moves"), F.col("corr")).alias("corr"))
+
+
+def rate_moves(events: DataFrame) -> DataFrame:
+    """The cut in basis points that each outcome's question names: rows (slug, token_id, label, move); a raise is negative."""
+    q = F.lower("question")
+    by = lambda verb: F.nullif(F.regexp_extract(q, rf"{verb} rates by (\d+)", 1), F.lit("")).cast("long")
+    move = F.coalesce(F.when(q.contains("leave rates unchanged"), F.lit(0).cast("long")), by("cut"), -by("raise"))
+    m = configured_markets(events).select("slug", F.col("yes_token_id").alias("token_id"), "label", move.alias("move"))
+    return m.where(F.col("token_id").isNotNull() & F.col("move").isNotNull()).distinct()
+
+
+def venue_gaps(series: DataFrame, events: DataFrame, contract_trades: DataFrame, contracts: DataFrame,
+               least: float = 0.05, minutes: int = 15) -> DataFrame:
+    """Runs of buckets in which two venues price the same decision at least ``least`` apart.
+
+    ``series`` is the odds series; ``contract_trades`` has (ticker, created_time_utc, trade_id,
+    price). A contract's latest price stands until its next trade. One row per unbroken run on
+    one side, with its mean gap and the one furthest from zero.
+    """
+    step = F.expr(f"INTERVAL {minutes} minutes")
+    t = contract_trades.where(F.col("created_time_utc").isNotNull()).withColumn("ts", bucket_floor(F.col("created_time_utc"), minutes))
+    last = t.groupBy("ticker", "ts").agg(F.max_by("price", F.struct("created_time_utc", "trade_id")).alias("contract_price"))
+    span = series.agg((F.max("ts") + step).alias("_end"))
+    held = hold_until_next(last.join(F.broadcast(span)), ["ticker"], "ts", F.col("_end"), f"{minutes} minutes")  # one row
+    pairs = rate_moves(events).join(contracts.select("label", F.col("floor_strike").cast("double").alias("move"), F.col("market_ticker").alias("ticker")), ["label", "move"])
+    both = series.select("slug", "token_id", "ts", "raw_price").join(pairs.distinct(), ["slug", "token_id"]).join(
+        held.select("ticker", "ts", "contract_price"), ["ticker", "ts"])
+    both = both.withColumn("gap", F.round(F.col("raw_price") - F.col("contract_price"), 6)).where(F.abs("gap") >= least)
+    pair = ["slug", "token_id", "ticker"]
+    both = both.withColumn("side", F.signum("gap"))
+    place = F.row_number().over(Window.partitionBy(*pair, "side").orderBy("ts"))
+    both = both.withColumn("run", F.unix_seconds("ts") - place * 60 * minutes)  # the same throughout a run
+    return both.groupBy(*pair, "side", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("buckets"),
+        F.avg("gap").alias("mean_gap"), F.max_by("gap", F.abs("gap")).alias("peak_gap")).select(
+        "slug", "token_id", F.col("ticker").alias("market_ticker"), "start_ts", "end_ts", "buckets", "mean_gap", "peak_gap")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import news
+from tidemark.operators.refetch import missed_stretches
 from tidemark.session import configure, exists, new_output_dir
 from tidemark.sinks.files import spread_by_partition, stored, write_csv, write_parquet
 from tidemark.sources.news import PAYLOAD_ORDER, article_rows, bronze_from_pulls, flatten_articles, parse_pulls, payload_articles
@@ -45,6 +46,12 @@ def news_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_from_pulls(pulls).select(*FLATTEN_COLUMNS)
 
 
+def news_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time that each live search missed, for a backfill to fetch."""
+    configure(spark)
+    return missed_stretches(parse_pulls(read_table(spark, data_dir, "news_pulls")))
+
+
 # ---------------------------------------------------------------- silver
 
 def news_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,10 @@ def odds_driver_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     series = decision_odds_series(spark, data_dir)
     daily = series.groupBy("slug", "token_id", F.to_date("ts").alias("date")).agg(F.max_by("probability", "ts").alias("value"))
     return odds.driver_lags(daily, driver_values(spark, data_dir))
+
+
+def venue_odds_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, how long and how far the two trading venues disagree about the same rate decision."""
+    contracts = _t(spark, data_dir, "contract_markets")
+    trades = markets.contract_trades_export(_t(spark, data_dir, "contract_trades"), contracts)
+    return odds.venue_gaps(decision_odds_series(spark, data_dir), _t(spark, data_dir, "event_markets"), trades, contracts)
