@@ -9,9 +9,9 @@ from the data.
 Links are wanted only as connected components. So each list first compares its
 members with one pivot; whatever that joins needs no further comparison, and a
 group of thousands of near copies costs about as many comparisons, not their
-square. Lists that still hold several components go on with the next pivot, or
-with all their open pairs once these are few. No pair that could be similar and
-join two components is left out.
+square. Lists that still hold several components go on with the next pivots, each
+time four times as many, or with all their open pairs once these are few. No pair
+that could be similar and join two components is left out.
 """
 
 from __future__ import annotations
@@ -78,34 +78,43 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int | None, np.nda
             yield ids[first + k], shingles
 
 
-def _parities(shingles: np.ndarray) -> bytes:
-    """A bit for each of BITS classes of elements: whether their number is odd."""
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % BITS, minlength=BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+def _parities(shingles: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """A bit for each of ``bits`` classes of elements: whether their number is odd."""
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _long_parities(shingles: np.ndarray) -> np.ndarray | None:
+    """Parities of two to four classes for each element, where BITS classes are fewer than that."""
+    bits = 1 << (2 * len(shingles)).bit_length()
+    return _parities(shingles, bits) if bits > BITS else None
 
 
 def _profile(docs: DataFrame, size: int, often: int = 4) -> DataFrame:
-    """A row for each document (doc_id, n, two hashes of its set, parities) and for each shingle that a task sees often (n, key)."""
+    """A row for each document (doc_id, n, two hashes of its set, parities, those of long sets) and for each shingle that a task sees often (n, key)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
-            rows, held, parities = [], [], []
+            rows, held, parities, long_parities = [], [], [], []
             for doc_id, s in _sets(batch, size):
                 rows.append((doc_id, len(s), int(s.sum()) & 2**63 - 1, int(mix(s ^ np.uint64(77)).sum()) & 2**63 - 1))
-                parities.append(np.frombuffer(_parities(s), np.int64))
+                parities.append(_parities(s))
+                long_parities.append(_long_parities(s))
                 held.append(s)
             shingles, counts = np.unique(np.concatenate(held), return_counts=True) if held else ([], np.zeros(0))
             common = np.flatnonzero(counts >= often)
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64()), pa.array(parities, pa.list_(pa.int64()))], names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.int64()),
+                                              *(pa.array(p, pa.list_(pa.int64())) for p in (parities, long_parities))], names)
             if len(common):
                 none = pa.nulls(len(common), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [none, pa.array(counts[common]), none, none, pa.array(shingles[common].view(np.int64)),
-                     pa.nulls(len(common), pa.list_(pa.int64()))], names)
+                     *[pa.nulls(len(common), pa.list_(pa.int64()))] * 2], names)
 
-    names = ["doc_id", "n", "set_a", "set_b", "key", "parities"]
-    return docs.mapInArrow(read, "doc_id long, n long, set_a long, set_b long, key long, parities array<long>")
+    names = ["doc_id", "n", "set_a", "set_b", "key", "parities", "long_parities"]
+    return docs.mapInArrow(
+        read, "doc_id long, n long, set_a long, set_b long, key long, parities array<long>, long_parities array<long>")
 
 
 def _list_entries(docs: DataFrame, size: int, percent: int, boundary: int, common: np.ndarray) -> DataFrame:
@@ -153,6 +162,26 @@ def _packed_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, "doc_id long, packed binary")
 
 
+def _odd_classes(x: Column, y: Column) -> Column:
+    """In how many classes the parities ``x`` and ``y`` differ."""
+    return F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda s, v: s + v)
+
+
+def _folded(x: Column, y: Column) -> Column:
+    """``x`` with each two classes joined that are one in ``y``, if ``y`` has half as many."""
+    half = F.size(y)
+    return F.when(F.size(x) == 2 * half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda v, w: v.bitwiseXOR(w))).otherwise(x)
+
+
+def _long_sets_may_be_similar(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the parities of long sets don't rule out; these grow with the sets, so they tell apart what BITS classes can't."""
+    x, y = (known.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("long_parities").alias(f"odd_{c}")) for c in ("a", "b"))
+    apart = _odd_classes(_folded(F.col("odd_a"), F.col("odd_b")), _folded(F.col("odd_b"), F.col("odd_a")))
+    within = apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    # Without parities on either side, the pair stays open.
+    return pairs.join(x, "a").join(y, "b").where(F.coalesce(within, F.lit(True))).select("a", "b").distinct()
+
+
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether the rows ``a`` and ``b`` (n, parities) can have similar sets.
 
@@ -161,7 +190,7 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     not similar. Neither are sets of too different sizes.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = F.aggregate(F.zip_with(f"{a}.parities", f"{b}.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    apart = _odd_classes(F.col(f"{a}.parities"), F.col(f"{b}.parities"))
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
 
 
@@ -228,17 +257,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_commo
     members = members.select(F.col("all").alias("list"), "doc_id").distinct().checkpoint()
 
     texts = _packed_texts(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    parities = known.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "n", "parities")
+    listed = known.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    parities = listed.select("doc_id", "n", "parities")
     each = Window.partitionBy("list")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        return _similar(pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), texts, size, percent).checkpoint()
+        pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+        return _similar(_long_sets_may_be_similar(pairs, listed, percent), texts, size, percent).checkpoint()
 
     # Most of a group of copies comes together when each document meets the first one of its lists.
     nearest = members.withColumn("b", F.min("doc_id").over(each)).groupBy("doc_id").agg(F.min("b").alias("b"))
     nearest = nearest.where(F.col("doc_id") != F.col("b")).join(parities, "doc_id")
     links = compare(nearest.alias("a").join(parities.alias("b"), (F.col("a.b") == F.col("b.doc_id")) & _may_be_similar("a", "b", percent)))
-    for turn in range(1, 1 << 62):
+    turn, pivots = 1, 1
+    while True:
         labels = components(links)
         state = members.join(labels, F.col("doc_id") == F.col("node"), "left").select(
             "list", "doc_id", F.coalesce("component", "doc_id").alias("label"))
@@ -252,12 +284,13 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, most_commo
             break
         last = left <= open_pairs * n_docs
         state = state.join(parities, "doc_id")
-        pivot = F.col("b.turn") >= turn if last else F.col("b.turn") == turn
+        pivot = F.col("b.turn") >= turn if last else F.col("b.turn").between(turn, turn + pivots - 1)
         links = links.unionByName(compare(state.alias("a").join(
             state.alias("b"), (F.col("a.list") == F.col("b.list")) & pivot & (F.col("a.turn") > F.col("b.turn"))
             & (F.col("a.label") != F.col("b.label")) & _may_be_similar("a", "b", percent))))
         if last:
             break
+        turn, pivots = turn + pivots, pivots * 4
 
     out = known.join(firsts, same_set, "left")
     repeated = known.where(F.col("n") > 0).join(firsts, same_set).where(F.col("doc_id").isNotNull())
