@@ -87,6 +87,17 @@ def _sums(data: np.ndarray):
     return lambda at, n: (sums[at + n] - sums[at]) * down[at]
 
 
+def _string_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, slice_bytes: int = 1 << 18) -> np.ndarray:
+    """Hashes of the strings at the ascending ``starts``, a few at a time so that their running sums take little memory."""
+    hashes, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        j = int(np.searchsorted(starts, starts[i] + slice_bytes))
+        low, high = starts[i], (starts[i:j] + sizes[i:j]).max()
+        hashes[i:j] = _sums(data[low:high])(starts[i:j] - low, sizes[i:j])
+        i = j
+    return mix(hashes) + sizes.astype(np.uint64)
+
+
 class Open(NamedTuple):
     """The stretches of a block that other documents may share, and which of them stand for equal ones."""
 
@@ -110,7 +121,7 @@ def _open_stretches(block: Block, length: int, elsewhere: np.ndarray) -> Open:
     keep[by_hash] = np.repeat(several, sizes)
     keep &= block.known[found.docs]
     found = Stretches(*(x[keep] for x in found))
-    content = mix(_sums(block.data)(found.starts, found.counts + length - 1)) + found.counts.astype(np.uint64)
+    content = _string_hashes(block.data, found.starts, found.counts + length - 1)
     order = np.lexsort((found.starts, block.ids[found.docs], content))
     head = np.append(True, content[order][1:] != content[order][:-1])[:len(order)]
     first = np.zeros(len(order), np.int64)
@@ -145,7 +156,7 @@ def _settle_shard(table: pa.Table, length: int, memory: int) -> pa.Table:
     sizes = ends - starts
 
     # Equal stretches are sorted as one, that of the smallest doc_id; the others lose all their strings.
-    content = mix(_sums(text)(starts, sizes)) + sizes.astype(np.uint64)
+    content = _string_hashes(text, starts, sizes)
     order = np.lexsort((owner, content))
     head = np.append(True, content[order][1:] != content[order][:-1])
     one = order[head]
@@ -284,7 +295,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 8 << 20
 def _removed(block: Block, length: int, elsewhere: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Which bytes of a block go, given the settled ``runs`` (stretch sent, from, to)."""
     found, first, sent = _open_stretches(block, length, elsewhere)
-    depth = np.zeros(len(block.data) + 1, np.int64)
+    depth = np.zeros(len(block.data) + 1, np.int32)
 
     def mark(start: np.ndarray, stop: np.ndarray) -> None:
         np.add.at(depth, start, 1)
@@ -300,4 +311,4 @@ def _removed(block: Block, length: int, elsewhere: np.ndarray, runs: np.ndarray)
     which = np.repeat(same, high - low)
     pick = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(len(which))
     mark(found.starts[which] + runs[pick, 1], found.starts[which] + runs[pick, 2])
-    return np.cumsum(depth[:-1]) > 0
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0

@@ -73,7 +73,7 @@ def choose_boundary(list_length: float, percent: int) -> int:
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int | None, np.ndarray]]:
     ids = batch["doc_id"].to_pylist()
-    for first, data, bounds in byte_slices(batch["text"]):
+    for first, data, bounds in byte_slices(batch["text"], 1 << 19):
         for k, shingles in enumerate(distinct_shingles(split_words(data, bounds), size)):
             yield ids[first + k], shingles
 
