@@ -1,8 +1,8 @@
 """Stream queries over a table folder: each runs its stream to completion.
 
 The table's files are the stream's input, whether it is one file or a folder of
-them; the stream state, outputs and checkpoints live under a fresh folder of the
-shared folder.
+them, and all that is there is one batch; the stream state, outputs and checkpoints
+live under a fresh folder of the shared folder.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_gold_refresh")
-    sn.run_gold_refresh(spark, table_files(data_dir, "news_articles"), out)
+    sn.run_gold_refresh(spark, table_files(data_dir, "news_articles"), out, files_per_batch=None)
     g = spark.read.parquet(f"{out}/gold")
     return g.select("ts", "article_count", "unique_domains", "english_ratio", "avg_tone", "tone_std", "top_domains",
                     "query_labels", "news_shock").withColumn("article_count", F.col("article_count").cast("long"))

@@ -86,9 +86,9 @@ def read_merged(spark: SparkSession, out_dir: str, silver_schema) -> DataFrame:
     return spark.read.schema(silver_schema).parquet(f"{out_dir}/silver").where(F.col("article_id").isNotNull())
 
 
-def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 1,
+def run_stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int | None = 1,
                       pattern: str | None = None) -> None:
-    """Landed pull responses to silver, one micro-batch per landed file.
+    """Landed pull responses to silver, ``files_per_batch`` landed files at a time (None: all that are there).
 
     Responses are flattened and cleaned as in the batch ingest; the first copy
     of an article is taken in (run, request, position) order over all batches.
@@ -202,9 +202,13 @@ def rebuild_gold(spark: SparkSession, out_dir: str) -> None:
     write_parquet(fresh.coalesce(1), f"{out_dir}/gold", mode="overwrite")
 
 
-def run_gold_refresh(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 1,
+def run_gold_refresh(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int | None = 1,
                      pattern: str | None = None) -> None:
-    """Bronze hits as a stream: silver merge, touched days re-aggregated, gold rerun."""
+    """Bronze hits as a stream: silver merge, touched days re-aggregated, gold rerun.
+
+    Each batch rewrites the days it touches. Files that all hold every day are
+    cheapest in one batch (``files_per_batch`` None).
+    """
     configure(spark)
     from tidemark.plans.news import SILVER_SCHEMA
 
