@@ -14,7 +14,7 @@ from tidemark.operators.dedup import first_per_key
 from tidemark.plans.analysis import run_day
 from tidemark.plans.news import _articles, read_silver, write_silver
 from tidemark.session import exists, new_output_dir
-from tidemark.sinks.files import read_csv, spread_by_partition, write_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, write_csv, write_small_csv
 
 SNAPSHOT_COLUMNS = ["article_id", "query_label", "url", "title", "seendate", "domain", "tone", "run_id", "ingest_seq"]
 BRONZE_COLUMNS = [f.name for f in schemas.NEWS_ARTICLES.fields]
@@ -32,15 +32,12 @@ def write_snapshots(bronze: DataFrame, out_dir: str) -> None:
     The combined set of a run holds its first row per article id, written
     newest seendate first; 'latest' is the combined set of the newest run.
     """
-    write_csv(spread_by_partition(bronze, ["run_id", "query_label"]), f"{out_dir}/by_topic",
-              ["run_id", "query_label"])
-    combined = first_per_key(bronze, ["run_id", "article_id"], ["ingest_seq"])
-    laid = spread_by_partition(combined, ["run_id"]).sortWithinPartitions("run_id", F.desc("seendate"))
-    write_csv(laid, f"{out_dir}/combined", ["run_id"])
+    write_small_csv(bronze, f"{out_dir}/by_topic", ["run_id", "query_label"])
+    first = ["run_id", "article_id"], ["ingest_seq"]
+    write_small_csv(first_per_key(bronze, *first), f"{out_dir}/combined", ["run_id"], [F.desc("seendate")])
     newest = _newest_run(bronze)
     if newest is not None:
-        latest = read_csv(bronze.sparkSession, f"{out_dir}/combined", schemas.NEWS_ARTICLES).where(
-            F.col("run_id") == newest).select(*BRONZE_COLUMNS)
+        latest = first_per_key(bronze.where(F.col("run_id") == newest), *first).select(*BRONZE_COLUMNS)
         write_csv(latest.coalesce(1).sortWithinPartitions(F.desc("seendate")), f"{out_dir}/latest")
 
 
