@@ -45,3 +45,16 @@ def test_snapshots_are_written_by_the_tasks_that_hold_the_rows(spark):
     # Spark's own writer adds an id to these names, and moves each file into place on its own.
     files = [f for _, _, names in os.walk(f"{out}/by_topic") for f in names if f.endswith(".csv")]
     assert files and all(len(f) == len("part-00000.csv") for f in files)
+
+
+def test_streams_of_a_table_take_all_its_files_at_once(spark):
+    arts, pulls = (read_table(spark, sf_dir("0.001"), name) for name in ("news_articles", "news_pulls"))
+    folder = new_output_dir(spark, "tables")
+    arts.repartition(3).write.parquet(f"{folder}/news_articles.parquet")
+    pulls.repartition(3).write.parquet(f"{folder}/news_pulls.parquet")
+    for query in (streams.stream_gold_refresh, streams.stream_news_ingest):
+        assert query(spark, folder).count()
+        out = os.path.dirname(new_output_dir(spark, query.__name__))
+        newest = max((f"{out}/{run}" for run in os.listdir(out)), key=os.path.getmtime)
+        [checkpoint] = os.listdir(f"{newest}/_checkpoint")
+        assert [f for f in os.listdir(f"{newest}/_checkpoint/{checkpoint}/commits") if f.isdigit()] == ["0"]

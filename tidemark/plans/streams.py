@@ -23,7 +23,7 @@ def table_files(data_dir: str, name: str) -> str:
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "stream_news_ingest")
-    sn.run_stream_ingest(spark, table_files(data_dir, "news_pulls"), out)
+    sn.run_stream_ingest(spark, table_files(data_dir, "news_pulls"), out, files_per_batch=None)
     return sn.stream_silver(spark, out)
 
 
