@@ -47,6 +47,22 @@ def test_snapshots_are_written_by_the_tasks_that_hold_the_rows(spark):
     assert files and all(len(f) == len("part-00000.csv") for f in files)
 
 
+def test_bronze_of_an_ingest_has_a_file_for_each_response_and_few_for_statuses(spark):
+    pulls = read_table(spark, sf_dir("0.01"), "news_pulls")
+    out = new_output_dir(spark, "ingest")
+    run_news_ingest(spark, pulls, out, compute_gold=False)
+    statuses = [f for _, _, names in os.walk(f"{out}/responses") for f in names if f.endswith(".parquet")]
+    assert len(statuses) <= 8 < pulls.select("run_id", "request_no").distinct().count()
+    assert all(pq.read_metadata(f"{where}/{f}").num_rows for where, _, names in os.walk(f"{out}/bronze")
+               for f in names if f.endswith(".parquet"))
+
+
+def test_an_ingest_without_articles_stops_after_bronze(spark):
+    pulls = read_table(spark, sf_dir("0.01"), "news_pulls").where("http_status <> 200")
+    gold, manifest = run_news_ingest(spark, pulls, new_output_dir(spark, "ingest"))
+    assert gold is None and {r.item: r.value for r in manifest.collect()}["bronze"] == "empty"
+
+
 def test_streams_of_a_table_take_all_its_files_at_once(spark):
     arts, pulls = (read_table(spark, sf_dir("0.001"), name) for name in ("news_articles", "news_pulls"))
     folder = new_output_dir(spark, "tables")
