@@ -63,6 +63,18 @@ def test_an_ingest_without_articles_stops_after_bronze(spark):
     assert gold is None and {r.item: r.value for r in manifest.collect()}["bronze"] == "empty"
 
 
+def test_combined_set_keeps_first_copies_seen_at_other_times(spark):
+    arts = _articles(spark, sf_dir("0.001")).dropDuplicates(["ingest_seq"])
+    # Made up for this test: later copies with another time or none, and an earlier one with none.
+    later = arts.where("ingest_seq % 3 = 0").withColumns({"ingest_seq": F.col("ingest_seq") + 10**6, "seendate": F.lit("20990101T000000Z")})
+    without = arts.where("ingest_seq % 5 = 0").withColumns({"ingest_seq": -1 - F.col("ingest_seq"), "seendate": F.lit(None).cast("string")})
+    every = arts.unionByName(later).unionByName(without)
+    got = bronze.combined_set(every)
+    assert _rows(got) == _rows(news.dedup_first(every))
+    times = [r.seendate for r in got.select("seendate").collect() if r.seendate is not None]
+    assert times == sorted(times, reverse=True)
+
+
 def test_streams_of_a_table_take_all_its_files_at_once(spark):
     arts, pulls = (read_table(spark, sf_dir("0.001"), name) for name in ("news_articles", "news_pulls"))
     folder = new_output_dir(spark, "tables")

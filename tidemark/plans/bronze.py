@@ -14,7 +14,7 @@ from tidemark.operators.dedup import first_per_key
 from tidemark.plans.analysis import run_day
 from tidemark.plans.news import _articles, read_silver, write_silver
 from tidemark.session import exists, new_output_dir
-from tidemark.sinks.files import read_csv, spread_by_partition, write_csv, write_small_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, stored, write_csv, write_small_csv
 
 SNAPSHOT_COLUMNS = ["article_id", "query_label", "url", "title", "seendate", "domain", "tone", "run_id", "ingest_seq"]
 BRONZE_COLUMNS = [f.name for f in schemas.NEWS_ARTICLES.fields]
@@ -58,6 +58,23 @@ def daily_sets(bronze: DataFrame) -> DataFrame:
     return first_per_key(b, ["day", "article_id"], ["ingest_seq"])
 
 
+def combined_set(bronze: DataFrame) -> DataFrame:
+    """First landed row per article id, laid out and sorted newest seendate first.
+
+    Copies of an article nearly always share their seendate, so the shuffle that sorts
+    the rows also brings copies together. For articles seen at several times, the time
+    of the first copy is looked up, and rows with another one are dropped before.
+    """
+    seen = F.struct(F.col("seendate").alias("seendate"))
+    several = bronze.groupBy("article_id").agg(
+        F.min(F.struct("ingest_seq", "seendate")).alias("first"), F.min(seen).alias("low"), F.max(seen).alias("high"),
+    ).where(F.col("low") != F.col("high")).select(F.col("article_id").alias("_id"), F.col("first.seendate").alias("_seen"))
+    b = bronze.join(stored(several, "several_times"), F.col("article_id").eqNullSafe(F.col("_id")), "left")
+    b = b.where(F.col("_id").isNull() | F.col("seendate").eqNullSafe(F.col("_seen"))).drop("_id", "_seen")
+    firsts = first_per_key(b.repartitionByRange(F.desc("seendate")), ["seendate", "article_id"], ["ingest_seq"])
+    return firsts.sortWithinPartitions(F.desc("seendate"), F.asc("ingest_seq"))
+
+
 def bronze_daily_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_sets(_articles(spark, data_dir))
     out = new_output_dir(spark, "bronze_daily_sink")
@@ -76,10 +93,8 @@ def write_bronze_sets(bronze: DataFrame, out_dir: str) -> None:
     The combined set holds the first landed row per article id across all
     days, written newest seendate first.
     """
-    daily = daily_sets(bronze)
-    write_csv(spread_by_partition(daily, ["day"]), f"{out_dir}/daily", ["day"])
-    combined = news.dedup_first(bronze).orderBy(F.desc("seendate"), F.asc("ingest_seq"))
-    write_csv(combined, f"{out_dir}/combined")
+    write_csv(spread_by_partition(daily_sets(bronze), ["day"]), f"{out_dir}/daily", ["day"])
+    write_csv(combined_set(bronze), f"{out_dir}/combined")
 
 
 def news_bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
