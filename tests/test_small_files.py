@@ -75,6 +75,13 @@ def test_combined_set_keeps_first_copies_seen_at_other_times(spark):
     assert times == sorted(times, reverse=True)
 
 
+def test_bronze_rows_are_shuffled_once_for_each_set(spark):
+    arts = _articles(spark, sf_dir("0.001"))
+    for laid in (bronze.daily_sets(arts, rows_per_slice=100), bronze.combined_set(arts)):
+        assert laid._jdf.queryExecution().executedPlan().toString().count("Exchange ") - \
+            laid._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange ") == 1
+
+
 def test_streams_of_a_table_take_all_its_files_at_once(spark):
     arts, pulls = (read_table(spark, sf_dir("0.001"), name) for name in ("news_articles", "news_pulls"))
     folder = new_output_dir(spark, "tables")

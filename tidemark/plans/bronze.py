@@ -14,7 +14,7 @@ from tidemark.operators.dedup import first_per_key
 from tidemark.plans.analysis import run_day
 from tidemark.plans.news import _articles, read_silver, write_silver
 from tidemark.session import exists, new_output_dir
-from tidemark.sinks.files import read_csv, spread_by_partition, stored, write_csv, write_small_csv
+from tidemark.sinks.files import read_csv, stored, write_csv, write_small_csv
 
 SNAPSHOT_COLUMNS = ["article_id", "query_label", "url", "title", "seendate", "domain", "tone", "run_id", "ingest_seq"]
 BRONZE_COLUMNS = [f.name for f in schemas.NEWS_ARTICLES.fields]
@@ -52,10 +52,15 @@ def bronze_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_COLUMNS = ["day", "article_id", "query_label", "seendate", "domain", "tone", "ingest_seq"]
 
 
-def daily_sets(bronze: DataFrame) -> DataFrame:
-    """First row per article id within each pull day; raw values unchanged."""
-    b = bronze.withColumn("day", run_day())
-    return first_per_key(b, ["day", "article_id"], ["ingest_seq"])
+def daily_sets(bronze: DataFrame, rows_per_slice: int = 5_000_000) -> DataFrame:
+    """First row per article id within each pull day; raw values unchanged.
+
+    The rows of a day lie together, ready to be written by day. Each day is cut by article
+    into one more slice for every ``rows_per_slice`` rows of ``bronze``, so that a busy day is shared among tasks.
+    """
+    cut = F.pmod(F.xxhash64("article_id"), F.lit(1 + bronze.count() // rows_per_slice))
+    b = bronze.withColumns({"day": run_day(), "_slice": cut}).repartition("day", "_slice")
+    return first_per_key(b, ["day", "_slice", "article_id"], ["ingest_seq"]).drop("_slice")
 
 
 def combined_set(bronze: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def combined_set(bronze: DataFrame) -> DataFrame:
 def bronze_daily_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_sets(_articles(spark, data_dir))
     out = new_output_dir(spark, "bronze_daily_sink")
-    write_csv(spread_by_partition(daily, ["day"]), out, ["day"])
+    write_csv(daily, out, ["day"])
     schema = schemas.T.StructType(schemas.NEWS_ARTICLES.fields + [schemas.T.StructField("day", schemas.S)])
     return read_csv(spark, out, schema).select(*DAILY_COLUMNS)
 
@@ -93,7 +98,7 @@ def write_bronze_sets(bronze: DataFrame, out_dir: str) -> None:
     The combined set holds the first landed row per article id across all
     days, written newest seendate first.
     """
-    write_csv(spread_by_partition(daily_sets(bronze), ["day"]), f"{out_dir}/daily", ["day"])
+    write_csv(daily_sets(bronze), f"{out_dir}/daily", ["day"])
     write_csv(combined_set(bronze), f"{out_dir}/combined")
 
 
