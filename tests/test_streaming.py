@@ -76,6 +76,31 @@ def test_replayed_batch_changes_nothing(spark):
     assert silver.count() == news.clean_articles(arts).count()
 
 
+def test_first_copies_are_cleaned_without_another_shuffle(spark):
+    arts = read_table(spark, sf_dir("0.001"), "news_articles")
+    firsts = news.dedup_first(arts).localCheckpoint()
+    got, want = news.clean_articles(firsts, repeated=False), news.clean_articles(arts)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and want.count() > 0
+
+
+def test_first_load_leaves_out_what_later_batches_leave_out(spark):
+    arts = read_table(spark, sf_dir("0.001"), "news_articles").limit(200)
+    # Made up for the test: hits without an id, and copies of the others without a time that landed first or last.
+    unnamed = arts.limit(5).withColumn("article_id", F.lit(None).cast("string"))
+    timeless = arts.withColumns({"seendate": F.lit(None).cast("string"), "ingest_seq": F.when(
+        F.col("ingest_seq") % 2 == 0, -1).otherwise(10**9).cast("long")})
+    odd = arts.unionByName(unnamed).unionByName(timeless).localCheckpoint()
+    want = news.clean_articles(odd.where("article_id IS NOT NULL")).select("article_id", "ts_utc", "ingest_seq")
+    assert 0 < want.count() < news.clean_articles(arts).count()
+    for batches in ([F.lit(True)], [F.col("ingest_seq") >= 0, F.col("ingest_seq") < 0]):
+        out = tempfile.mkdtemp(prefix="first-")
+        for epoch, part in enumerate(batches):
+            sn.merge_articles(spark, odd.where(part), epoch, out, ["ingest_seq"], SILVER_SCHEMA, ("dt",))
+        got = sn.read_merged(spark, out, SILVER_SCHEMA).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_only_failed_responses_give_empty_silver(spark):
     landing, out = (tempfile.mkdtemp(prefix="failed-") for _ in range(2))
     _land(read_table(spark, sf_dir("0.01"), "news_pulls").where("http_status <> 200"), landing, [F.lit(True)])

stream_gold_refresh: shuffle the articles of a first load twice, not four times

Symptom: A first load of news hits shuffled its whole articles four times: to find first copies, to lay out the hits by day, to find first copies again and to lay out silver by day.
Evidence: 747 MB of shuffle were written and read for 400,222 hits (0.07 GB), of which each pass over the articles took about 170 MB. A first load has no earlier hits that could hold another copy.
Fix: If no earlier batch left hits, the first copies already found are cleaned as they are and written to silver in the layout by day that the hits have. Later batches choose among all hits as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 814 s, shuffle 7.10 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.87 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 352 -> 386 MB; at 6 GB of input CPU 2459 -> 2060 s, shuffle 42.29 -> 21.47 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 10.92 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 808 -> 656 s, shuffle 7.08 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.87 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 352 -> 386 MB.

@@ -42,7 +42,7 @@ def _tone(col: str, dtype: T.DataType) -> F.Column:
     return finite_number(F.col(col))
 
 
-def clean_articles(bronze: DataFrame, order: list | None = None) -> DataFrame:
+def clean_articles(bronze: DataFrame, order: list | None = None, repeated: bool = True) -> DataFrame:
     """Bronze hits to silver articles, one row per ``article_id``.
 
     Keeps the first row per id by ``order`` (``ingest_seq`` by default) and
@@ -50,9 +50,10 @@ def clean_articles(bronze: DataFrame, order: list | None = None) -> DataFrame:
     removes the id. Text NULLs become ``""``; domain and language are
     stripped and lower-cased, country stripped and upper-cased; tone is read
     as a finite number. Cleaning clean output again changes nothing.
+    Rows that ``dedup_first`` has left are not ``repeated`` and need no second shuffle.
     """
     order = order or ["ingest_seq"]
-    kept = dedup_first(bronze, order)
+    kept = dedup_first(bronze, order) if repeated else bronze
     fields = {f.name: f.dataType for f in kept.schema.fields}
     if "seendate_parsed" in fields:
         ts = F.col("seendate_parsed")

@@ -50,7 +50,8 @@ def merge_articles(spark: SparkSession, bronze: DataFrame, epoch: int, out_dir:
     The batch's first copy of each article is kept among the hits, also one without a
     time. The first copy of these articles is then chosen again from all hits, by
     ``order``, and takes the place of what silver had of them. If that copy has no
-    time, the article leaves silver, wherever its other copies lie.
+    time, the article leaves silver, wherever its other copies lie. A first load has no
+    earlier hits to compare with, so its own first copies are taken as they are.
     """
     shared_dir(spark)
     hits_path, silver_path = f"{out_dir}/hits", f"{out_dir}/silver"
@@ -63,21 +64,26 @@ def merge_articles(spark: SparkSession, bronze: DataFrame, epoch: int, out_dir:
     write_parquet(spread_by_partition(firsts, cols), hits_path, cols, mode="overwrite", dynamic=True)
     hits = spark.read.schema(schema).parquet(hits_path)
     ids = hits.where(F.col("epoch") == epoch).select("article_id").distinct()
-    copies = hits.join(ids, "article_id", "left_semi")
+    first_load = hits.where(F.col("epoch") != epoch).isEmpty()
+    copies = hits.where(F.col("article_id").isNotNull()) if first_load else hits.join(ids, "article_id", "left_semi")
     days = sorted(r["seen_day"] for r in copies.select("seen_day").distinct().collect() if r["seen_day"] != NO_DAY)
     if not days:
         return []
     seq = F.col("ingest_seq") if "ingest_seq" in hits.columns else F.lit(None).cast("long")
     names = [f.name for f in silver_schema.fields]
-    touched = news.clean_articles(copies, order).withColumn("ingest_seq", seq).select(*names)
+    touched = news.clean_articles(copies, order, repeated=not first_load).withColumn("ingest_seq", seq).select(*names)
     cols = list(partition_by)
-    if exists(spark, silver_path):
+    replaces = exists(spark, silver_path)
+    if replaces:
         before = spark.read.schema(silver_schema).parquet(silver_path).where(F.col("dt").isin(days))
         after = before.where(F.col("article_id").isNotNull()).join(ids, "article_id", "left_anti").select(*names).unionByName(touched)
         # A folder that loses its last article gets a row without an id, since only folders with rows are replaced.
         emptied = before.select(*cols).distinct().join(after.select(*cols).distinct(), cols, "left_anti")
         touched = after.unionByName(emptied, allowMissingColumns=True).checkpoint()
-    write_parquet(spread_by_partition(touched, cols), silver_path, cols, mode="overwrite", dynamic=True)
+    # Each file of hits holds one day, so a first load that is kept by day is laid out already.
+    if replaces or not first_load or cols != ["dt"]:
+        touched = spread_by_partition(touched, cols)
+    write_parquet(touched, silver_path, cols, mode="overwrite", dynamic=True)
     return days
 
 
