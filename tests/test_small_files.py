@@ -11,7 +11,7 @@ from tables import sf_dir
 from tidemark import schemas
 from tidemark.operators import news
 from tidemark.operators.dedup import first_per_key
-from tidemark.plans import bronze, streams
+from tidemark.plans import bronze, macro, streams
 from tidemark.plans.news import _articles, run_news_ingest
 from tidemark.session import new_output_dir
 from tidemark.sinks.files import read_csv, write_small_csv
@@ -33,6 +33,19 @@ def test_small_csv_keeps_odd_values_and_replaces_older_files(spark):
     assert _rows(read_csv(spark, path, df.schema), df.columns) == sorted(odd, key=str)
 
 
+def test_series_are_written_by_the_tasks_that_hold_the_rows(spark):
+    # Made up for this test: ids that share a key, an empty one, none at all, and repeated rows.
+    odd = [("a.b", "2020-01-01", "1.5", "x", "y"), ("a b", "no day", "n/a", None, None), ("é/1", "2020-01-01", "2", "x", "y"),
+           ("", "2020-01-01", "3", "x", "y"), (None, "2020-01-01", "4", "x", "y"), (None, None, None, None, None)]
+    folder = new_output_dir(spark, "tables")
+    spark.createDataFrame(odd + odd[:1], schemas.MACRO_OBSERVATIONS).coalesce(1).write.parquet(f"{folder}/macro_observations.parquet")
+    assert {r.file_key: r.n for r in macro.keyed_csv_sink(spark, folder).collect()} == {"a_b": 2, "é_1": 1, None: 3}
+    out = os.path.dirname(new_output_dir(spark, "keyed_csv_sink"))
+    newest = max((f"{out}/{run}" for run in os.listdir(out)), key=os.path.getmtime)
+    files = [f for _, _, names in os.walk(newest) for f in names if f.endswith(".csv") and not f.startswith(".")]
+    assert files and all(len(f) == len("part-00000.csv") for f in files)
+
+
 def test_snapshots_are_written_by_the_tasks_that_hold_the_rows(spark):
     arts = _articles(spark, sf_dir("0.001"))
     out = new_output_dir(spark, "snapshots")

keyed_csv_sink: write the many small series files straight from the tasks

Symptom: Writing one CSV folder for each series took most of the task time: 26 s of it for 423,521 rows in 3,000 folders.
Evidence: Spark's writer opens each file and moves it into place on its own, which for a few hundred rows costs far more than the rows. Writing 3,000 series of 140 rows alone took about 50 CPU seconds, and 7 to 9 when the tasks write the lines themselves. For 1,000 series of 1,000 rows it was 22 and 12, for 400 series of 5,000 rows 18 and 21 to 22.
Fix: The sink uses the repository's writer for small CSV files. That writer lost rows if a key was missing in some rows and empty in others, since both share a folder; they now share a file too.
Effect: at 1 GB of input CPU 1363 -> 772 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 93 -> 9 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4496 -> 1759 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.13 GB, longest task 370 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1046 -> 776 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 60 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -9,7 +9,7 @@ from tidemark import schemas
 from tidemark.operators import macro as mc
 from tidemark.operators.dedup import first_per_key
 from tidemark.session import configure, new_output_dir
-from tidemark.sinks.files import read_csv, spread_by_partition, stored, write_csv
+from tidemark.sinks.files import read_csv, spread_by_partition, stored, write_csv, write_small_csv
 from tidemark.sources.tables import read_table
 
 RATES_ROOT = 22
@@ -83,7 +83,7 @@ def keyed_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations written as one CSV set per file-safe series id, counted back."""
     obs = mc.with_file_key(observations(spark, data_dir))
     out = new_output_dir(spark, "keyed_csv_sink")
-    write_csv(spread_by_partition(obs, ["file_key"]), out, ["file_key"])
+    write_small_csv(obs, out, ["file_key"])  # a folder for each series, most of them of a few hundred rows
     schema = schemas.T.StructType(CONSOLIDATED_SCHEMA.fields + [schemas.T.StructField("file_key", schemas.S)])
     back = read_csv(spark, out, schema)
     return back.groupBy("file_key").agg(F.count(F.lit(1)).alias("n"))

@@ -104,6 +104,8 @@ def write_small_csv(df: DataFrame, path: str, partition_by: list[str], order: li
         yield pa.RecordBatch.from_pydict({"files": [files]})
 
     write_csv(df.limit(0), path, partition_by)  # replaces what was there
+    # Rows with an empty text and rows with NULL share a folder, so they have to share a key.
+    df = df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in partition_by if dict(df.dtypes)[c] == "string"})
     laid = spread_by_partition(df, partition_by).sortWithinPartitions(*partition_by, *(order or []))
     lines = laid.select(*[F.col(c).cast("string").alias(c) for c in partition_by], F.to_csv(F.struct(*columns), _CSV_LINE).alias("_line"))
     lines.mapInArrow(write, "files long").agg(F.sum("files")).collect()
